@@ -39,9 +39,12 @@ def scores_from_response(payload: Column) -> Column:
     """
     parsed = F.from_json(payload, RESPONSE_SCHEMA)
     entries = F.map_entries(parsed.getField("attributeScores"))
+    def named(attribute: str):
+        return lambda e: F.lower(e.getField("key")) == F.lit(attribute)
+
     fields = []
     for name in SCORE_ATTRIBUTES:
-        hit = F.filter(entries, lambda e, n=name: F.lower(e.getField("key")) == F.lit(n))
+        hit = F.filter(entries, named(name))
         fields.append(F.get(hit, 0).getField("value").getField("summaryScore").getField("value").alias(name))
     struct = F.struct(*fields)
     any_present = None
