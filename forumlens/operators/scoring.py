@@ -10,9 +10,11 @@ partition inside ``mapInPandas``, and a failure affects only its own row.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ MIN_SCORING_CHARS = 3
 SECONDS_PER_ITEM = 1.05
 STATUS_SCORED, STATUS_SKIPPED, STATUS_FAILED = "scored", "skipped", "failed"
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ScorerFactory = Callable[[], Callable[[str], Mapping[str, float] | None]]
 
 
