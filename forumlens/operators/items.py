@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens import schemas
-from forumlens.functions import ids
-from forumlens.functions.text import json_field
 from forumlens.sources.tables import StoredTables
 
 ITEM_COLUMNS = (
@@ -26,64 +24,65 @@ ITEM_COLUMNS = (
 PLATFORM_CHOICES = ("all", "4chan", "reddit")
 
 
-def _with_day(df: DataFrame, cols: list[Column]) -> list[Column]:
+def _project(df: DataFrame, exprs: list[str]) -> DataFrame:
     if "day" in df.columns:
-        cols.append(F.col("day"))
-    return cols
+        exprs = exprs + ["day"]
+    return df.selectExpr(*exprs)
+
+
+def _micros(col: str = "created_at") -> str:
+    return f"CAST(unix_micros({col}) AS STRING)"
 
 
 def board_items(board_posts: DataFrame) -> DataFrame:
-    cols = [
-        F.lit(schemas.KIND_BOARD_POST).alias("kind"),
-        F.lit("4chan").alias("platform"),
-        F.col("board_name").alias("community"),
-        F.col("thread_number").cast("string").alias("thread_id"),
-        F.col("post_number").cast("string").alias("local_id"),
-        ids.item_id_for(schemas.KIND_BOARD_POST).alias("item_id"),
-        F.lit(None).cast("string").alias("title"),
-        json_field(F.col("data"), "com").alias("body"),
-        F.coalesce(json_field(F.col("data"), "resto") == F.lit("0"), F.lit(False)).alias("is_thread_start"),
-        F.col("created_at"),
-        F.col("data"),
-        F.col("toxicity_scores"),
-    ]
-    return board_posts.select(*_with_day(board_posts, cols))
+    return _project(board_posts, [
+        f"'{schemas.KIND_BOARD_POST}' AS kind",
+        "'4chan' AS platform",
+        "board_name AS community",
+        "CAST(thread_number AS STRING) AS thread_id",
+        "CAST(post_number AS STRING) AS local_id",
+        f"concat_ws('/', '{schemas.KIND_BOARD_POST}', board_name, CAST(post_number AS STRING), {_micros()}) AS item_id",
+        "CAST(NULL AS STRING) AS title",
+        "get_json_object(data, '$.com') AS body",
+        "coalesce(get_json_object(data, '$.resto') = '0', false) AS is_thread_start",
+        "created_at",
+        "data",
+        "toxicity_scores",
+    ])
 
 
 def submission_items(submissions: DataFrame) -> DataFrame:
-    cols = [
-        F.lit(schemas.KIND_SUBMISSION).alias("kind"),
-        F.lit("reddit").alias("platform"),
-        F.col("subreddit").alias("community"),
-        F.col("post_id").alias("thread_id"),
-        F.col("post_id").alias("local_id"),
-        ids.item_id_for(schemas.KIND_SUBMISSION).alias("item_id"),
-        F.col("title"),
-        json_field(F.col("data"), "selftext").alias("body"),
-        F.lit(False).alias("is_thread_start"),
-        F.col("created_at"),
-        F.col("data"),
-        F.col("toxicity_scores"),
-    ]
-    return submissions.select(*_with_day(submissions, cols))
+    return _project(submissions, [
+        f"'{schemas.KIND_SUBMISSION}' AS kind",
+        "'reddit' AS platform",
+        "subreddit AS community",
+        "post_id AS thread_id",
+        "post_id AS local_id",
+        f"concat_ws('/', '{schemas.KIND_SUBMISSION}', {_micros()}, subreddit, post_id) AS item_id",
+        "title",
+        "get_json_object(data, '$.selftext') AS body",
+        "false AS is_thread_start",
+        "created_at",
+        "data",
+        "toxicity_scores",
+    ])
 
 
 def comment_items(comments: DataFrame) -> DataFrame:
-    cols = [
-        F.lit(schemas.KIND_COMMENT).alias("kind"),
-        F.lit("reddit").alias("platform"),
-        F.col("subreddit").alias("community"),
-        F.col("post_id").alias("thread_id"),
-        F.col("comment_id").alias("local_id"),
-        ids.item_id_for(schemas.KIND_COMMENT).alias("item_id"),
-        F.lit(None).cast("string").alias("title"),
-        json_field(F.col("data"), "body").alias("body"),
-        F.lit(False).alias("is_thread_start"),
-        F.col("created_at"),
-        F.col("data"),
-        F.col("toxicity_scores"),
-    ]
-    return comments.select(*_with_day(comments, cols))
+    return _project(comments, [
+        f"'{schemas.KIND_COMMENT}' AS kind",
+        "'reddit' AS platform",
+        "subreddit AS community",
+        "post_id AS thread_id",
+        "comment_id AS local_id",
+        f"concat_ws('/', '{schemas.KIND_COMMENT}', {_micros()}, post_id, comment_id) AS item_id",
+        "CAST(NULL AS STRING) AS title",
+        "get_json_object(data, '$.body') AS body",
+        "false AS is_thread_start",
+        "created_at",
+        "data",
+        "toxicity_scores",
+    ])
 
 
 def unify_items(board_posts: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:

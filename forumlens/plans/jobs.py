@@ -113,3 +113,35 @@ def volume_report(items: DataFrame, keywords: Sequence[str] | None = None) -> Vo
 
 def run_volume_report(spark: SparkSession, root: str) -> DataFrame:
     return volume_report(items_of(stored(spark, root))).cumulative
+
+
+def _export_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Write one keyword export as CSV below the shared checkpoint folder and return its rows."""
+    tables = stored(spark, root)
+    build = {
+        schemas.KIND_BOARD_POST: lambda: export_board_matches(tables.board_posts),
+        schemas.KIND_SUBMISSION: lambda: export_submission_matches(tables.submissions),
+        schemas.KIND_COMMENT: lambda: export_comment_matches(tables.comments),
+    }[kind]
+    export = build()
+    write_export(export, f"{scratch_path(spark, 'export')}/{EXPORT_FOLDERS[kind]}")
+    return export
+
+
+def run_export_board_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _export_job(spark, root, schemas.KIND_BOARD_POST)
+
+
+def run_export_submission_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _export_job(spark, root, schemas.KIND_SUBMISSION)
+
+
+def run_export_comment_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _export_job(spark, root, schemas.KIND_COMMENT)
+
+
+def run_read_export_text(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three exports, read them back and pick each row's sentiment text."""
+    report = keyword_filter_report(stored(spark, root), scratch_path(spark, "exports"))
+    parts = [export_text(spark, report.export_path(k), k) for k in schemas.KINDS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
