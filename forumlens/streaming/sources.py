@@ -17,7 +17,8 @@ def stream_path(path: str) -> str:
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """New Parquet files under ``path``, in any subfolder (landing zones often nest by date)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.parquet(stream_path(path))
