@@ -64,11 +64,24 @@ def mentions(lowered_text: Column, keyword: str) -> Column:
 
 
 def mentions_any(lowered_text: Column, keywords: Sequence[str]) -> Column:
-    cond = None
-    for k in keywords:
-        c = mentions(lowered_text, k)
-        cond = c if cond is None else (cond | c)
-    return cond if cond is not None else F.lit(False)
+    """True when the lower-cased text contains any keyword.
+
+    The lower-cased text is bound once as a lambda variable and every keyword
+    is tested against it.  A plain OR of ``contains`` tests, used as a filter,
+    would lower-case the text again for every keyword, because filters get no
+    common-subexpression elimination.
+    """
+    if not keywords:
+        return F.lit(False)
+
+    def any_of(t: Column) -> Column:
+        cond = None
+        for k in keywords:
+            c = mentions(t, k)
+            cond = c if cond is None else (cond | c)
+        return cond
+
+    return F.exists(F.array(lowered_text), any_of)
 
 
 def like_any(text: Column, patterns: Sequence[str]) -> Column:

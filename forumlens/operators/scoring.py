@@ -45,7 +45,8 @@ def scoring_text(items: DataFrame) -> DataFrame:
 
 def settled_items(score_log: DataFrame) -> DataFrame:
     """Item ids with a ``scored`` or ``skipped`` log row; these are never sent again."""
-    return score_log.filter(F.col("status").isin(STATUS_SCORED, STATUS_SKIPPED)).select("item_id")
+    # Distinct ids: an item logged many times must not become a hot key of the anti join.
+    return score_log.filter(F.col("status").isin(STATUS_SCORED, STATUS_SKIPPED)).select("item_id").distinct()
 
 
 def pending_scoring(items: DataFrame, score_log: DataFrame) -> DataFrame:
