@@ -31,8 +31,12 @@ def _feed(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def listing_thread_numbers(payload) -> "F.Column":
-    """Thread numbers over all pages of a listing payload; empty when it is not a page array."""
-    pages = F.from_json(payload, _LISTING_PAGES)
+    """Thread numbers over all pages of a listing payload; empty when it is not a page array.
+
+    ``from_json`` would read a bare object as a one-page array, so the payload
+    must open with ``[``.
+    """
+    pages = F.when(payload.rlike(r"^\s*\["), F.from_json(payload, _LISTING_PAGES))
     per_page = F.transform(
         F.coalesce(pages, F.array().cast(_LISTING_PAGES)),
         lambda p: F.transform(F.coalesce(p.getField("threads"), F.array().cast("array<struct<no: bigint>>")), lambda t: t.getField("no")),

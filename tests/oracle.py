@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -27,6 +28,11 @@ def duck_rows(sql: str, root: str):
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return ("json", json.dumps(json.loads(v), sort_keys=True))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
