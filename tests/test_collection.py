@@ -181,3 +181,31 @@ def test_compound_and_polarity_values(spark):
     items = unify_items(b, empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
     (p,) = sentiment.score_polarity(items, lexicon).collect()
     assert p.polarity == pytest.approx((2.0 - 3.0) / 4 / 2) and p.label == "Negative"
+
+
+def test_files_written_before_scoring_read_with_null_scores(spark, scratch):
+    from forumlens.sources.tables import StoredTables
+
+    root = os.path.join(scratch, "tables")
+    board(spark, [{"thread": 1, "post": 1, "at": "2025-11-01 10:00:00", "com": "old"}]).drop("toxicity_scores").write.parquet(
+        os.path.join(root, "board_posts.parquet"))
+    submissions(spark, [{"post_id": "a", "at": "2025-11-01 10:00:00", "title": "t"}]).drop("toxicity_scores").write.parquet(
+        os.path.join(root, "submissions.parquet"))
+    comments(spark, [{"comment_id": "c", "at": "2025-11-01 10:00:00", "body": "b"}]).write.parquet(os.path.join(root, "post_comments.parquet"))
+    tables = StoredTables.load(spark, root)
+    items = unify_items(tables.board_posts, tables.submissions, tables.comments)
+    got = {r.kind: r.toxicity_scores for r in items.collect()}
+    assert got == {"board_post": None, "submission": None, "comment": None}
+
+
+def test_reddit_ingest_job_appends_once(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    empty(spark, schemas.SUBMISSIONS).write.parquet(os.path.join(root, "submissions.parquet"))
+    empty(spark, schemas.COMMENTS).write.parquet(os.path.join(root, "post_comments.parquet"))
+    r = raw(spark, [("submission_page", "news", "a1", "2025-11-01 00:07:00", PAGE),
+                    ("submission_page", "news", "a1", "2025-11-01 00:09:00", PAGE.replace("not good", "edited"))])
+    assert ingest.run_reddit_ingest(spark, r, root) == (1, 1)
+    assert ingest.run_reddit_ingest(spark, r, root) == (0, 0)
+    stored = spark.read.parquet(os.path.join(root, "post_comments.parquet"))
+    assert [json.loads(x.data)["body"] for x in stored.collect()] == ["not good"]
+    assert "day=2025-11-01" in os.listdir(os.path.join(root, "post_comments.parquet"))
