@@ -209,3 +209,17 @@ def test_reddit_ingest_job_appends_once(spark, scratch):
     stored = spark.read.parquet(os.path.join(root, "post_comments.parquet"))
     assert [json.loads(x.data)["body"] for x in stored.collect()] == ["not good"]
     assert "day=2025-11-01" in os.listdir(os.path.join(root, "post_comments.parquet"))
+
+
+def test_booster_and_negator_rules(spark):
+    lexicon = spark.createDataFrame(
+        [("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", 0.293), ("not", "negator", -0.74)], schemas.LEXICON)
+    texts = spark.createDataFrame([("4chan", "this is very good"), ("4chan", "this is not good"), ("4chan", "very bad and good")],
+                                  "platform string, text string")
+    s = {x.text: x.s for x in sentiment.rule_sums(texts, lexicon).collect()}
+    assert s["this is very good"] == pytest.approx(2.293)
+    assert s["this is not good"] == pytest.approx(-1.48)
+    assert s["very bad and good"] == pytest.approx(-2.293 + 2.0 + 0.293 * 0.9)
+    plain = {x.text: x.compound for x in sentiment.score_compound_sentiment(texts, lexicon).collect()}
+    ruled = {x.text: x.compound for x in sentiment.score_compound_sentiment(texts, lexicon, rules=True).collect()}
+    assert plain["this is not good"] > 0 > ruled["this is not good"]
