@@ -81,7 +81,9 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "append", grain
     """Write ``df`` laid out by the UTC day of ``created_at`` (and hour, if asked).
 
     Range filters on ``day`` then skip whole folders.  Rows are clustered by
-    their partition value first so that each task writes few files.
+    their partition value with a ``rebalance`` hint, so each task writes few
+    files and adaptive execution splits a day that holds a large share of the
+    rows across several tasks instead of one.
     """
     out = df
     if "day" not in out.columns:
@@ -92,7 +94,7 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "append", grain
         parts.append("hour")
     elif grain != "day":
         raise ValueError(f"unknown grain {grain!r}")
-    out.repartition(*parts).sortWithinPartitions("created_at").write.mode(mode).partitionBy(*parts).parquet(path)
+    out.hint("rebalance", *parts).sortWithinPartitions("created_at").write.mode(mode).partitionBy(*parts).parquet(path)
 
 
 @dataclass(frozen=True)

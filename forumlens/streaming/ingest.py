@@ -89,7 +89,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, kind: str, target: str, b
     cand.write.parquet(f"{stage_root}/cand")
     cand = spark.read.schema(schema).parquet(f"{stage_root}/cand")
     if not _exists(spark, target):
-        cand.write.mode("append").partitionBy("day").parquet(target)
+        cand.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
         return
     current = spark.read.schema(schema).parquet(target).select(*_target_schema_cols(kind))
     days = cand.select("day").distinct()
@@ -103,7 +103,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, kind: str, target: str, b
     ).select(*cand.columns)
     better.write.parquet(f"{stage_root}/better")
     better = spark.read.schema(schema).parquet(f"{stage_root}/better")
-    fresh.write.mode("append").partitionBy("day").parquet(target)
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
     if better.isEmpty():
         return
     affected = better.select("day").distinct()
