@@ -8,39 +8,23 @@ with the time as epoch microseconds:
 * ``comment/<µs>/<post_id>/<comment_id>``
 
 The same identity keys scores, the score log and the stored rows, so it uses the
-insert key, which includes the creation time.
+insert key, which includes the creation time.  The expressions are SQL text over
+the stored columns.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from forumlens import schemas
 
+_MICROS = "CAST(unix_micros(created_at) AS STRING)"
 
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts).cast("string")
-
-
-def board_post_id(board_name: Column, post_number: Column, created_at: Column) -> Column:
-    return F.concat_ws(
-        "/", F.lit(schemas.KIND_BOARD_POST), board_name, post_number.cast("string"), micros(created_at)
-    )
-
-
-def submission_id(created_at: Column, subreddit: Column, post_id: Column) -> Column:
-    return F.concat_ws("/", F.lit(schemas.KIND_SUBMISSION), micros(created_at), subreddit, post_id)
-
-
-def comment_id(created_at: Column, post_id: Column, comment_id_col: Column) -> Column:
-    return F.concat_ws("/", F.lit(schemas.KIND_COMMENT), micros(created_at), post_id, comment_id_col)
+ITEM_ID_SQL = {
+    schemas.KIND_BOARD_POST: f"concat_ws('/', '{schemas.KIND_BOARD_POST}', board_name, CAST(post_number AS STRING), {_MICROS})",
+    schemas.KIND_SUBMISSION: f"concat_ws('/', '{schemas.KIND_SUBMISSION}', {_MICROS}, subreddit, post_id)",
+    schemas.KIND_COMMENT: f"concat_ws('/', '{schemas.KIND_COMMENT}', {_MICROS}, post_id, comment_id)",
+}
 
 
-def item_id_for(kind: str) -> Column:
+def item_id_sql(kind: str) -> str:
     """Identity expression over the columns of stored table ``kind``."""
-    if kind == schemas.KIND_BOARD_POST:
-        return board_post_id(F.col("board_name"), F.col("post_number"), F.col("created_at"))
-    if kind == schemas.KIND_SUBMISSION:
-        return submission_id(F.col("created_at"), F.col("subreddit"), F.col("post_id"))
-    if kind == schemas.KIND_COMMENT:
-        return comment_id(F.col("created_at"), F.col("post_id"), F.col("comment_id"))
-    raise ValueError(f"unknown kind {kind!r}")
+    if kind not in ITEM_ID_SQL:
+        raise ValueError(f"unknown kind {kind!r}")
+    return ITEM_ID_SQL[kind]

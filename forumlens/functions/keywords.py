@@ -82,31 +82,3 @@ def mentions_any(lowered_text: Column, keywords: Sequence[str]) -> Column:
         return cond
 
     return F.exists(F.array(lowered_text), any_of)
-
-
-def like_any(text: Column, patterns: Sequence[str]) -> Column:
-    """Case-insensitive SQL ``LIKE`` over any of ``patterns`` (the ``like`` matching mode)."""
-    cond = None
-    for p in patterns:
-        c = text.ilike(p)
-        cond = c if cond is None else (cond | c)
-    return cond if cond is not None else F.lit(False)
-
-
-def regex_any(text: Column, patterns: Sequence[str]) -> Column:
-    """Case-insensitive Java regex search over any of ``patterns`` (the ``regex`` mode)."""
-    cond = None
-    for p in patterns:
-        c = text.rlike(F.concat(F.lit("(?iu)"), F.lit(p)))
-        cond = c if cond is None else (cond | c)
-    return cond if cond is not None else F.lit(False)
-
-
-def match_mode(text: Column, keyword: str, mode: str = "literal") -> Column:
-    if mode == "literal":
-        return mentions(F.lower(text), keyword)
-    if mode == "like":
-        return text.ilike(f"%{keyword}%")
-    if mode == "regex":
-        return text.rlike(F.concat(F.lit("(?iu)"), F.lit(keyword)))
-    raise ValueError(f"unknown match mode {mode!r}")

@@ -21,11 +21,6 @@ WORD_RUN = r"[\p{L}\p{N}_]+"
 LEXICON_TOKEN = r"[\p{L}\p{N}']+"
 
 
-def json_field(data: Column, field: str) -> Column:
-    """A top-level field of a JSON text, decoded; NULL when absent or JSON null."""
-    return F.get_json_object(data, f"$.{field}")
-
-
 def title_body(title: Column, body: Column) -> Column:
     """Title, a space, then the body or ''; NULL when the title is NULL."""
     return F.concat(title, F.lit(" "), F.coalesce(body, F.lit("")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens import schemas
+from forumlens.functions.ids import item_id_sql
 from forumlens.sources.tables import StoredTables
 
 ITEM_COLUMNS = (
@@ -30,10 +31,6 @@ def _project(df: DataFrame, exprs: list[str]) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def _micros(col: str = "created_at") -> str:
-    return f"CAST(unix_micros({col}) AS STRING)"
-
-
 def board_items(board_posts: DataFrame) -> DataFrame:
     return _project(board_posts, [
         f"'{schemas.KIND_BOARD_POST}' AS kind",
@@ -41,7 +38,7 @@ def board_items(board_posts: DataFrame) -> DataFrame:
         "board_name AS community",
         "CAST(thread_number AS STRING) AS thread_id",
         "CAST(post_number AS STRING) AS local_id",
-        f"concat_ws('/', '{schemas.KIND_BOARD_POST}', board_name, CAST(post_number AS STRING), {_micros()}) AS item_id",
+        f"{item_id_sql(schemas.KIND_BOARD_POST)} AS item_id",
         "CAST(NULL AS STRING) AS title",
         "get_json_object(data, '$.com') AS body",
         "coalesce(get_json_object(data, '$.resto') = '0', false) AS is_thread_start",
@@ -58,7 +55,7 @@ def submission_items(submissions: DataFrame) -> DataFrame:
         "subreddit AS community",
         "post_id AS thread_id",
         "post_id AS local_id",
-        f"concat_ws('/', '{schemas.KIND_SUBMISSION}', {_micros()}, subreddit, post_id) AS item_id",
+        f"{item_id_sql(schemas.KIND_SUBMISSION)} AS item_id",
         "title",
         "get_json_object(data, '$.selftext') AS body",
         "false AS is_thread_start",
@@ -75,7 +72,7 @@ def comment_items(comments: DataFrame) -> DataFrame:
         "subreddit AS community",
         "post_id AS thread_id",
         "comment_id AS local_id",
-        f"concat_ws('/', '{schemas.KIND_COMMENT}', {_micros()}, post_id, comment_id) AS item_id",
+        f"{item_id_sql(schemas.KIND_COMMENT)} AS item_id",
         "CAST(NULL AS STRING) AS title",
         "get_json_object(data, '$.body') AS body",
         "false AS is_thread_start",

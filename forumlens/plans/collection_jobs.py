@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.operators import ingest, scoring, snapshots
 from forumlens.operators.items import unify_items

@@ -66,7 +66,3 @@ def build_local_session(app_name: str = "forumlens", cores: str = "*", shuffle_p
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex

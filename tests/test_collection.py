@@ -223,3 +223,20 @@ def test_booster_and_negator_rules(spark):
     plain = {x.text: x.compound for x in sentiment.score_compound_sentiment(texts, lexicon).collect()}
     ruled = {x.text: x.compound for x in sentiment.score_compound_sentiment(texts, lexicon, rules=True).collect()}
     assert plain["this is not good"] > 0 > ruled["this is not good"]
+
+
+def test_text_modes_and_thread_starters(spark):
+    from forumlens.operators.items import analysis_text, thread_starters
+    from forumlens.sources.tables import ensure_score_column
+
+    b = board(spark, [{"thread": 7, "post": 7, "at": "2025-11-01 10:00:00", "com": "start", "resto": 0},
+                      {"thread": 7, "post": 8, "at": "2025-11-01 10:05:00", "com": "reply"}])
+    s = submissions(spark, [{"post_id": "a", "at": "2025-11-01 10:00:00", "title": None, "selftext": "body"},
+                            {"post_id": "b", "at": "2025-11-01 10:00:00", "title": "T", "selftext": ""}])
+    items = unify_items(b, s, empty(spark, schemas.COMMENTS))
+    tb = {r.local_id: r.text for r in analysis_text(items, "title_body").collect()}
+    assert tb == {"7": "start", "8": "reply", "a": None, "b": "T "}
+    sc = {r.local_id: r.text for r in analysis_text(items, "scoring").collect()}
+    assert sc["a"] == "body" and sc["b"] == ""
+    assert [r.local_id for r in thread_starters(items).collect()] == ["7"]
+    assert ensure_score_column(b.drop("toxicity_scores")).schema["toxicity_scores"].dataType == schemas.SCORES
