@@ -74,9 +74,17 @@ def dead_thread_stream(raw_stream: DataFrame) -> DataFrame:
     )
 
 
+# Landed files per micro-batch by default; it bounds the listings one board hands to pandas.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def stream_dead_threads(spark: SparkSession, raw_path: str, out_path: str, checkpoint: str,
-                        trigger: str = "5 minutes", max_files_per_trigger: int | None = None):
-    """Start the stream; dead threads are appended to the Parquet side table at ``out_path``."""
+                        trigger: str = "5 minutes", max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER):
+    """Start the stream; dead threads are appended to the Parquet side table at ``out_path``.
+
+    A run-once trigger still takes at most ``max_files_per_trigger`` files per
+    micro-batch, so a long backlog is worked off in bounded batches.
+    """
     raw = read_parquet_stream(spark, raw_path, schemas.RAW_POLLS, max_files_per_trigger)
     writer = (
         dead_thread_stream(raw).writeStream.format("parquet").option("path", out_path)

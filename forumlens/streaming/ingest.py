@@ -114,9 +114,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, kind: str, target: str, b
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
 
 
+# Landed files per micro-batch by default, so a backlog is merged in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def stream_ingest_polls(spark: SparkSession, raw_path: str, target_root: str, checkpoint: str,
                         baseline: StoredTables | None = None, trigger: str = "5 minutes",
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER):
     """Start the ingest stream from landed polls under ``raw_path`` into tables under ``target_root``."""
     raw = read_parquet_stream(spark, raw_path, schemas.RAW_POLLS, max_files_per_trigger)
     base = {}
