@@ -75,10 +75,8 @@ def sentiment_report(spark: SparkSession, board_export: str, submission_export:
     texts = export_text(spark, board_export, schemas.KIND_BOARD_POST).unionByName(
         export_text(spark, submission_export, schemas.KIND_SUBMISSION)
     )
-    scored = sen.score_compound_sentiment(texts, lexicon)
-    return SentimentReport(
-        sen.compound_sentiment_shares(scored), sen.keyword_sentiment(scored), sen.common_keyword_sentiment(scored)
-    )
+    report = sen.ExportSentiment(texts, lexicon)
+    return SentimentReport(report.shares(), report.by_keyword(), report.common())
 
 
 def run_sentiment_report(spark: SparkSession, root: str) -> DataFrame:

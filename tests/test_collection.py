@@ -240,3 +240,21 @@ def test_text_modes_and_thread_starters(spark):
     assert sc["a"] == "body" and sc["b"] == ""
     assert [r.local_id for r in thread_starters(items).collect()] == ["7"]
     assert ensure_score_column(b.drop("toxicity_scores")).schema["toxicity_scores"].dataType == schemas.SCORES
+
+
+def test_flag_sentiment_equals_text_sentiment_with_copies(spark):
+    lexicon = spark.createDataFrame([("good", "word", 2.0), ("bad", "word", -3.0), ("war", "word", -1.5)], schemas.LEXICON)
+    rows = [("4chan", "gaza is good, very good")] * 7 + [("4chan", "bad war news from gaza")] * 3
+    rows += [("reddit", "trump said good things")] * 6 + [("reddit", "gaza and ukraine war")] * 6 + [("reddit", "short")]
+    texts = spark.createDataFrame(rows, "platform string, text string")
+    report = sentiment.ExportSentiment(texts, lexicon, ["gaza", "trump", "ukraine"], ["gaza"])
+    scored = sentiment.score_compound_sentiment(texts, lexicon)
+
+    def rows_of(df, keys):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in (r[k] for k in keys)) for r in df.collect())
+
+    keys = ["platform", "n", "pos_pct", "neu_pct", "neg_pct"]
+    assert rows_of(report.shares(), keys) == rows_of(sentiment.compound_sentiment_shares(scored), keys)
+    keys = ["platform", "keyword", "n", "mean_compound"]
+    assert rows_of(report.by_keyword(), keys) == rows_of(sentiment.keyword_sentiment(scored, ["gaza", "trump", "ukraine"]), keys)
+    assert [(r.keyword, r.chan_n, r.reddit_n) for r in report.common().collect()] == [("gaza", 10, 6)]
