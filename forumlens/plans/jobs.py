@@ -48,14 +48,23 @@ EXPORT_FOLDERS = {
 }
 
 
-def keyword_filter_report(tables: StoredTables, export_dir: str, keywords: Sequence[str] | None = None) -> KeywordReport:
-    """Write the three keyword exports to ``export_dir`` and return the counts and totals."""
+def keyword_filter_report(tables: StoredTables, export_dir: str, keywords: Sequence[str] | None = None,
+                          write_tables: bool = True) -> KeywordReport:
+    """Write the three keyword exports to ``export_dir`` and return the counts and totals.
+
+    With ``write_tables`` the per-keyword counts and the any-keyword totals are
+    written beside the exports as ``keyword_stats`` and ``match_totals`` CSV files.
+    """
     kws = normalise_keywords(keywords, CONFLICT_KEYWORDS)
     write_export(export_board_matches(tables.board_posts, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_BOARD_POST]}")
     write_export(export_submission_matches(tables.submissions, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_SUBMISSION]}")
     write_export(export_comment_matches(tables.comments, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_COMMENT]}")
     items = items_of(tables)
-    return KeywordReport(kw.keyword_stats(items, kws), kw.match_totals(items, kws), export_dir)
+    report = KeywordReport(kw.keyword_stats(items, kws), kw.match_totals(items, kws), export_dir)
+    if write_tables:
+        report.stats.orderBy("position").coalesce(1).write.option("header", "true").csv(f"{export_dir}/keyword_stats")
+        report.totals.coalesce(1).write.option("header", "true").csv(f"{export_dir}/match_totals")
+    return report
 
 
 def run_keyword_filter_report(spark: SparkSession, root: str) -> DataFrame:
@@ -63,12 +72,21 @@ def run_keyword_filter_report(spark: SparkSession, root: str) -> DataFrame:
     return report.stats
 
 
+def _write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str) -> None:
+    for name, df in frames.items():
+        df.write.mode(mode).parquet(f"{out_dir}/{name}")
+
+
 @dataclass(frozen=True)
 class SentimentReport:
     shares: DataFrame
     by_keyword: DataFrame
     common: DataFrame
 
+    def write(self, out_dir: str, mode: str = "errorifexists") -> None:
+        """Store the three tables as Parquet folders under ``out_dir``."""
+        _write_tables({"shares": self.shares, "by_keyword": self.by_keyword, "common": self.common}, out_dir, mode)
+
 
 def sentiment_report(spark: SparkSession, board_export: str, submission_export: str, lexicon: DataFrame) -> SentimentReport:
     """Compound sentiment of the board and submission exports: shares, per keyword, and common keywords."""
@@ -97,6 +115,14 @@ class VolumeReport:
     keyword_trend: DataFrame
     table_counts: DataFrame
 
+    def write(self, out_dir: str, mode: str = "errorifexists") -> None:
+        """Store the four tables as Parquet folders under ``out_dir``."""
+        _write_tables(
+            {"hourly": self.hourly, "cumulative": self.cumulative, "keyword_trend": self.keyword_trend,
+             "table_counts": self.table_counts},
+            out_dir, mode,
+        )
+
 
 def volume_report(items: DataFrame, keywords: Sequence[str] | None = None) -> VolumeReport:
     """Hourly series and running totals of both platforms, the daily keyword trend and table sizes."""
@@ -140,6 +166,6 @@ def run_export_comment_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_read_export_text(spark: SparkSession, root: str) -> DataFrame:
     """Write the three exports, read them back and pick each row's sentiment text."""
-    report = keyword_filter_report(stored(spark, root), scratch_path(spark, "exports"))
+    report = keyword_filter_report(stored(spark, root), scratch_path(spark, "exports"), write_tables=False)
     parts = [export_text(spark, report.export_path(k), k) for k in schemas.KINDS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -258,3 +258,29 @@ def test_flag_sentiment_equals_text_sentiment_with_copies(spark):
     keys = ["platform", "keyword", "n", "mean_compound"]
     assert rows_of(report.by_keyword(), keys) == rows_of(sentiment.keyword_sentiment(scored, ["gaza", "trump", "ukraine"]), keys)
     assert [(r.keyword, r.chan_n, r.reddit_n) for r in report.common().collect()] == [("gaza", 10, 6)]
+
+
+def test_keyword_filter_report_writes_all_outputs(spark, scratch):
+    from forumlens.plans.jobs import keyword_filter_report
+    from forumlens.sources.tables import StoredTables
+
+    b = board(spark, [{"thread": 1, "post": 1, "at": "2025-11-01 10:00:00", "com": "war and gaza"}])
+    tables = StoredTables(b, empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
+    out = os.path.join(scratch, "report")
+    report = keyword_filter_report(tables, out)
+    assert sorted(os.listdir(out)) == ["board_posts", "comments", "keyword_stats", "match_totals", "submissions"]
+    assert {r.keyword for r in report.stats.collect()} == {"gaza", "war"}
+    totals = spark.read.option("header", "true").csv(os.path.join(out, "match_totals")).collect()
+    assert {r.kind: r.n for r in totals} == {"board_post": "1", "submission": "0", "comment": "0", "all": "1"}
+
+
+def test_volume_report_writes_its_tables(spark, scratch):
+    from forumlens.plans.jobs import volume_report
+
+    b = board(spark, [{"thread": 1, "post": 1, "at": "2025-11-01 10:00:00", "com": "gaza"}])
+    c = comments(spark, [{"comment_id": "c1", "at": "2025-11-01 11:00:00", "body": "x"}])
+    report = volume_report(unify_items(b, empty(spark, schemas.SUBMISSIONS), c))
+    out = os.path.join(scratch, "volume")
+    report.write(out)
+    assert sorted(os.listdir(out)) == ["cumulative", "hourly", "keyword_trend", "table_counts"]
+    assert spark.read.parquet(os.path.join(out, "cumulative")).count() == 2
