@@ -130,3 +130,15 @@ SELECT 'board_post' AS kind, board_name AS community, CAST(thread_number AS VARC
        CAST(post_number AS VARCHAR) AS local_id, created_at, data FROM b
 UNION ALL
 SELECT kind, subreddit, post_id, CASE WHEN kind = 'submission' THEN post_id ELSE comment_id END, created_at, data FROM r"""
+
+SCORING_PROGRESS_DAILY_SQL = f"""
+WITH i AS ({ITEMS_SELECT}),
+t AS (SELECT item_id, kind, CAST(created_at AS DATE) AS day, toxicity_scores,
+             CASE WHEN kind = 'submission' THEN coalesce(body, title, '') ELSE body END AS text FROM i),
+f AS (SELECT item_id, bool_or(status = 'scored' AND toxicity_scores IS NOT NULL) AS logged,
+             bool_or(status IN ('scored', 'skipped')) AS settled FROM score_log GROUP BY item_id)
+SELECT kind, day, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE t.toxicity_scores IS NOT NULL) AS BIGINT) AS n_stored,
+       CAST(count(*) FILTER (WHERE t.toxicity_scores IS NULL AND coalesce(f.logged, false)) AS BIGINT) AS n_logged,
+       CAST(count(*) FILTER (WHERE t.toxicity_scores IS NULL AND t.text IS NOT NULL AND NOT coalesce(f.settled, false)) AS BIGINT) AS n_pending
+FROM t LEFT JOIN f USING (item_id) GROUP BY kind, day"""

@@ -207,3 +207,25 @@ class MarkerWordScorer:
 
 def marker_word_scorer() -> MarkerWordScorer:
     return MarkerWordScorer()
+
+
+def scoring_progress_daily(items: DataFrame, score_log: DataFrame) -> DataFrame:
+    """Per table and UTC day: stored rows, rows with stored scores, rows scored only in the log, and
+    rows still pending, to follow a long scoring backfill.
+
+    The log is reduced to one row per item (partial aggregates) before it is
+    joined, so an item logged many times is no hot key.
+    """
+    flags = score_log.groupBy("item_id").agg(
+        F.max((F.col("status") == F.lit(STATUS_SCORED)) & F.col("toxicity_scores").isNotNull()).alias("logged"),
+        F.max(F.col("status").isin(STATUS_SCORED, STATUS_SKIPPED)).alias("settled"),
+    )
+    rows = scoring_text(items).select("item_id", "kind", F.to_date("created_at").alias("day"), "text", "toxicity_scores")
+    joined = rows.join(flags, "item_id", "left")
+    stored = F.col("toxicity_scores").isNotNull()
+    return joined.groupBy("kind", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(stored).alias("n_stored"),
+        F.count_if(~stored & F.coalesce(F.col("logged"), F.lit(False))).alias("n_logged"),
+        F.count_if(~stored & F.col("text").isNotNull() & ~F.coalesce(F.col("settled"), F.lit(False))).alias("n_pending"),
+    )

@@ -80,3 +80,7 @@ def run_flatten_score_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def run_capped_sample(spark: SparkSession, root: str) -> DataFrame:
     return capped_sample(items(spark, root))
+
+
+def run_scoring_progress_daily(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.scoring_progress_daily(items(spark, root), side(spark, root, "score_log"))

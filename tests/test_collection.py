@@ -284,3 +284,18 @@ def test_volume_report_writes_its_tables(spark, scratch):
     report.write(out)
     assert sorted(os.listdir(out)) == ["cumulative", "hourly", "keyword_trend", "table_counts"]
     assert spark.read.parquet(os.path.join(out, "cumulative")).count() == 2
+
+
+def test_scoring_progress_daily(spark):
+    b = board(spark, [{"thread": 1, "post": 1, "at": "2025-11-01 10:00:00", "com": "stored", "tox": 0.2},
+                      {"thread": 1, "post": 2, "at": "2025-11-01 11:00:00", "com": "logged later"},
+                      {"thread": 1, "post": 3, "at": "2025-11-01 12:00:00", "com": "failed twice"},
+                      {"thread": 1, "post": 4, "at": "2025-11-02 12:00:00"}])
+    items = unify_items(b, empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
+    ids = {r.local_id: r.item_id for r in items.collect()}
+    log = spark.createDataFrame([
+        (ids["2"], "scored", {"toxicity": 0.5, "severe_toxicity": None, "identity_attack": None, "insult": None, "profanity": None, "threat": None}),
+        (ids["3"], "failed", None), (ids["3"], "failed", None),
+    ], schemas.SCORE_LOG)
+    got = {str(r.day): (r.n_rows, r.n_stored, r.n_logged, r.n_pending) for r in scoring.scoring_progress_daily(items, log).collect()}
+    assert got == {"2025-11-01": (3, 1, 1, 1), "2025-11-02": (1, 0, 0, 0)}
