@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens import schemas
-from forumlens.functions.keywords import CONFLICT_KEYWORDS, TREND_KEYWORDS, normalise_keywords
+from forumlens.functions.keywords import CONFLICT_KEYWORDS, TREND_KEYWORDS, mentions, mentions_any, normalise_keywords
 from forumlens.operators import keywords as kw
 from forumlens.operators import sentiment as sen
 from forumlens.operators import volume as vol
@@ -22,10 +23,13 @@ from forumlens.operators.items import items_of
 from forumlens.plans.common import round_doubles, side, stored
 from forumlens.session import scratch_path
 from forumlens.sources.exports import (
+    board_export_rows,
+    comment_export_rows,
     export_board_matches,
     export_comment_matches,
     export_submission_matches,
     export_text,
+    submission_export_rows,
     write_export,
 )
 from forumlens.sources.tables import StoredTables
@@ -52,21 +56,78 @@ def keyword_filter_report(tables: StoredTables, export_dir: str, keywords: Seque
                           write_tables: bool = True) -> KeywordReport:
     """Write the three keyword exports to ``export_dir`` and return the counts and totals.
 
-    With ``write_tables`` the per-keyword counts and the any-keyword totals are
-    written beside the exports as ``keyword_stats`` and ``match_totals`` CSV files.
+    Each stored table is scanned once: its matching rows, with one flag per
+    keyword, are staged below the shared checkpoint folder; the export, the per-keyword counts
+    and the any-keyword totals are all read from that subset, which holds every
+    row that any count could include.  With ``write_tables`` the counts and
+    totals are also written beside the exports as ``keyword_stats`` and
+    ``match_totals`` CSV files.
     """
     kws = normalise_keywords(keywords, CONFLICT_KEYWORDS)
-    write_export(export_board_matches(tables.board_posts, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_BOARD_POST]}")
-    write_export(export_submission_matches(tables.submissions, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_SUBMISSION]}")
-    write_export(export_comment_matches(tables.comments, kws), f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_COMMENT]}")
-    items = items_of(tables)
-    report = KeywordReport(kw.keyword_stats(items, kws), kw.match_totals(items, kws), export_dir)
+    spark = tables.board_posts.sparkSession
+    exporters = {
+        schemas.KIND_BOARD_POST: (tables.board_posts, board_export_rows),
+        schemas.KIND_SUBMISSION: (tables.submissions, submission_export_rows),
+        schemas.KIND_COMMENT: (tables.comments, comment_export_rows),
+    }
+    staging = scratch_path(spark, "keyword-matches")
+    per_kind = []
+    for kind, (table, to_export) in exporters.items():
+        lowered = F.lower(F.col("data"))
+        flagged = table.filter(mentions_any(lowered, kws)).select(
+            "*", *[mentions(lowered, k).alias(f"kw{i}") for i, k in enumerate(kws)]
+        )
+        stage = f"{staging}/{EXPORT_FOLDERS[kind]}"
+        flagged.write.parquet(stage)
+        matched = spark.read.schema(flagged.schema).parquet(stage)
+        write_export(to_export(matched), f"{export_dir}/{EXPORT_FOLDERS[kind]}")
+        per_kind.append(
+            matched.agg(
+                F.count(F.lit(1)).alias("any_n"), *[F.count_if(F.col(f"kw{i}")).alias(f"k{i}") for i in range(len(kws))]
+            ).withColumn("kind", F.lit(kind))
+        )
+    counts = per_kind[0].unionByName(per_kind[1]).unionByName(per_kind[2])
+    stats = _keyword_rows(counts, kws).filter(F.col("total") > F.lit(0))
+    totals = _total_rows(counts)
+    report = KeywordReport(stats, totals, export_dir)
     if write_tables:
         report.stats.orderBy("position").coalesce(1).write.option("header", "true").csv(f"{export_dir}/keyword_stats")
         report.totals.coalesce(1).write.option("header", "true").csv(f"{export_dir}/match_totals")
     return report
 
 
+def _keyword_rows(counts: DataFrame, kws: Sequence[str]) -> DataFrame:
+    """Per keyword, the matches of each table from the three-row per-table counts."""
+    def of(kind: str, i: int):
+        return F.sum(F.when(F.col("kind") == F.lit(kind), F.col(f"k{i}")).otherwise(F.lit(0)))
+
+    aggs = []
+    for i in range(len(kws)):
+        aggs += [of(kind, i).alias(f"{kind}{i}") for kind in schemas.KINDS]
+    wide = counts.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(k).alias("keyword"),
+            F.lit(i + 1).alias("position"),
+            F.col(f"board_post{i}").cast("bigint").alias("board_n"),
+            F.col(f"submission{i}").cast("bigint").alias("submission_n"),
+            F.col(f"comment{i}").cast("bigint").alias("comment_n"),
+            (F.col(f"board_post{i}") + F.col(f"submission{i}") + F.col(f"comment{i}")).cast("bigint").alias("total"),
+        )
+        for i, k in enumerate(kws)
+    ]
+    return wide.select(F.inline(F.array(*structs)))
+
+
+def _total_rows(counts: DataFrame) -> DataFrame:
+    """Rows matching any keyword per table and overall, from the per-table counts."""
+    aggs = [F.sum(F.when(F.col("kind") == F.lit(k), F.col("any_n")).otherwise(F.lit(0))).alias(k) for k in schemas.KINDS]
+    wide = counts.agg(*aggs, F.sum("any_n").alias("all_kinds"))
+    structs = [F.struct(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("n")) for k in schemas.KINDS]
+    structs.append(F.struct(F.lit("all").alias("kind"), F.col("all_kinds").cast("bigint").alias("n")))
+    return wide.select(F.inline(F.array(*structs)))
+
+
 def run_keyword_filter_report(spark: SparkSession, root: str) -> DataFrame:
     report = keyword_filter_report(stored(spark, root), scratch_path(spark, "keyword-report"))
     return report.stats
