@@ -201,15 +201,22 @@ def run_volume_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Write one keyword export as CSV below the shared checkpoint folder and return its rows."""
+    """Write one keyword export as CSV and return its rows.
+
+    The matching rows are staged below the shared checkpoint folder first, so
+    the table is scanned once and the returned rows are read from that subset.
+    """
     tables = stored(spark, root)
-    build = {
-        schemas.KIND_BOARD_POST: lambda: export_board_matches(tables.board_posts),
-        schemas.KIND_SUBMISSION: lambda: export_submission_matches(tables.submissions),
-        schemas.KIND_COMMENT: lambda: export_comment_matches(tables.comments),
+    table, to_export = {
+        schemas.KIND_BOARD_POST: (tables.board_posts, board_export_rows),
+        schemas.KIND_SUBMISSION: (tables.submissions, submission_export_rows),
+        schemas.KIND_COMMENT: (tables.comments, comment_export_rows),
     }[kind]
-    export = build()
-    write_export(export, f"{scratch_path(spark, 'export')}/{EXPORT_FOLDERS[kind]}")
+    base = scratch_path(spark, "export")
+    matches = table.filter(mentions_any(F.lower(F.col("data")), CONFLICT_KEYWORDS))
+    matches.write.parquet(f"{base}/_matches")
+    export = to_export(spark.read.schema(matches.schema).parquet(f"{base}/_matches"))
+    write_export(export, f"{base}/{EXPORT_FOLDERS[kind]}")
     return export
 
 
