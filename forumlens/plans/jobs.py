@@ -26,7 +26,6 @@ from forumlens.sources.exports import (
     board_export_rows,
     comment_export_rows,
     export_board_matches,
-    export_comment_matches,
     export_submission_matches,
     export_text,
     submission_export_rows,
