@@ -16,18 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the component size.  Minima are aggregated before they are shuffled.
     """
     edges = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    while True:
+    before = None
+    while (fingerprint := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()) != before:
+        before = fingerprint
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
-        least = least.select("a", F.least("a", "least").alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = stage(large.where("a > b"), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
-        after = stage(small.select("link.*").where("a > b").distinct(), "links")
-        changed = after.join(edges, ["a", "b"], "left_anti").limit(1).count() or edges.join(after, ["a", "b"], "left_anti").limit(1).count()
-        edges = after
-        if not changed:
-            break
+        large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        hung = F.explode(F.array("a", "b")).alias("a")
+        small = large.join(smallest(large), "a").select(hung, F.col("least").alias("b")).where("a > b").distinct()
+        edges = stage(small, "links")
     tops = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(tops)
+
+
+def smallest(edges: DataFrame) -> DataFrame:
+    """For each node on the left side of the edges, the smallest node among itself and its neighbours there."""
+    return edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))

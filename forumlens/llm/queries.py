@@ -13,6 +13,7 @@ from forumlens.llm import (
     merge_replay,
     near_dedup,
     packing,
+    passages,
     quality_rules,
     token_files,
 )
@@ -62,6 +63,11 @@ def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document shares with an earlier one."""
+    return passages.find_repeats(read_documents(spark, folder)).drop("row_file", "row_index")
+
+
 def run_licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases, labels and expressions of every document."""
     return licences.scan_licences(read_documents(spark, folder))
