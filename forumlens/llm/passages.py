@@ -86,22 +86,29 @@ def common_runs(left: np.ndarray, right: np.ndarray, shifts: np.ndarray) -> list
 
 
 def repeated_passages(left: np.ndarray, right: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Passages that both texts hold: start and end on the left, start and end on the right."""
-    chains: list[list[int]] = []
-    for start, end, other in common_runs(left, right, shifts):
-        last = chains[-1] if chains else None
-        if last and start - last[1] <= GAP and -GAP <= other - last[3] <= GAP:
-            last[1], last[3] = max(last[1], end), max(last[3], other + end - start)
-        else:
-            chains.append([start, end, other, other + end - start])
+    """Passages that both texts hold: start and end on the left, start and end on the right.
+
+    Equal runs that follow each other closely on both sides are one edited passage if its versions are similar
+    enough.  Otherwise its runs count one by one.
+    """
+    chains: list[list[tuple[int, int, int]]] = []
+    for run in common_runs(left, right, shifts):
+        if chains:
+            start, end, other = chains[-1][-1]
+            if run[0] - end <= GAP and abs(run[2] - (other + end - start)) <= GAP:
+                chains[-1].append(run)
+                continue
+        chains.append([run])
     found = []
-    for start, end, other, other_end in chains:
-        if end - start < LEAST_WORDS:
-            continue
+    for chain in chains:
+        start, end = chain[0][0], max(run[1] for run in chain)
+        other, other_end = chain[0][2], max(run[2] + run[1] - run[0] for run in chain)
         sets = [np.unique(shingles(part.astype(np.uint64))) for part in (left[start:end], right[other:other_end])]
         both, union = shared_share(*sets)
         if 100 * both >= LEAST_SHARED * union:
-            found.append((start, end, other, other_end))
+            found += [(start, end, other, other_end)] if end - start >= LEAST_WORDS else []
+        else:
+            found += [(a, b, c, c + b - a) for a, b, c in chain if b - a >= LEAST_WORDS]
     return found
 
 
