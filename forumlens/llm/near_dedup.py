@@ -27,6 +27,8 @@ FUNCTIONS = BANDS * BAND_VALUES // 2
 LEAST_SHARED = 75
 #: In buckets of up to this many documents all pairs are compared; larger ones go by their most central document first.
 SMALL_BUCKET = 8
+#: Documents on each side of a block of comparisons, and shingles counted at a time.
+BLOCK, COLUMNS = 512, 4096
 MULTIPLIERS = np.random.default_rng(41).integers(0, 1 << 32, (FUNCTIONS, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
@@ -101,15 +103,51 @@ def ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).where("a < b").distinct()
 
 
-def remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of large buckets that lie in different groups so far, except within the bucket's largest group."""
-    group = F.coalesce("component", "node")
-    members = buckets.where(F.col("size") > SMALL_BUCKET).join(groups, "node", "left").select("key", "node", group.alias("group"))
-    counted = members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
-    main = counted.agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    split = members.join(main, "key")
-    outside = split.where("group <> main").select("key", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    return ordered(split.join(outside, "key").where("group <> other_group").select("node", "other"))
+def remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of large buckets that are in different groups so far.
+
+    Documents that share a large bucket also share its most central document, so they are gathered by that one.  Those
+    outside the gathering's largest group are compared with all of it, in blocks of bounded size; only links leave a block.
+    """
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    central = buckets.groupBy("node").agg(F.sum("size").alias("shared"))
+    hubs = large.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("shared", -F.col("node"))).alias("hub"))
+    gathered = large.join(hubs, "key").select("hub", "node").distinct().join(groups, "node", "left")
+    gathered = stage(gathered.select("hub", "node", F.coalesce("component", "node").alias("group")), "gathered")
+    counted = gathered.groupBy("hub", "group").agg(F.count("*").alias("n")).groupBy("hub")
+    main = counted.agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    main = main.where("n > most").withColumns({"blocks": F.ceil(F.col("n") / BLOCK), "outer": F.ceil((F.col("n") - F.col("most")) / BLOCK)})
+    own = gathered.join(main, "hub").withColumn("hash", F.xxhash64("node"))
+    inner_block, outer_block = F.expr("pmod(hash, blocks)"), F.expr("pmod(hash, outer)")
+    every = own.select("hub", "node", "group", F.lit(False).alias("outside"), inner_block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("j"))
+    outside = own.where("group <> main").select(
+        "hub", "node", "group", F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), outer_block.alias("j")
+    )
+    return every.unionByName(outside).join(sets, "node").groupBy("hub", "i", "j").applyInPandas(links_of_block, "a bigint, b bigint")
+
+
+def links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each outside document, a link into every other group of the block that it has one with."""
+    sets = [np.frombuffer(members, np.uint64) for members in rows["members"]]
+    sizes = np.array([len(members) for members in sets])
+    distinct, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = times[code] > 1
+    owner, column = owner[shared], np.unique(code[shared], return_inverse=True)[1]
+    outside = rows["outside"].to_numpy()
+    outer, inner = np.flatnonzero(outside), np.flatnonzero(~outside)
+    common = np.zeros((len(outer), len(inner)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        present = np.zeros((len(sets), COLUMNS), np.float32)
+        present[owner[here], column[here] - start] = 1
+        common += present[outer] @ present[inner].T
+    union = sizes[outer][:, None] + sizes[inner] - common
+    node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+    linked = (100 * common >= LEAST_SHARED * union) & (group[outer][:, None] != group[inner])
+    a, b = np.nonzero(linked)
+    found = pd.DataFrame({"a": node[outer[a]], "b": node[inner[b]], "group": group[inner[b]]})
+    return found.drop_duplicates(["a", "group"])[["a", "b"]]
 
 
 def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,7 +177,7 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     links = stage(same.unionByName(confirmed(first_pairs(buckets), sets)), "confirmed")
     groups = stage(connected_components(links), "groups")
-    more = stage(confirmed(remaining_pairs(buckets, groups), sets), "confirmed")
+    more = stage(remaining_links(buckets, groups, sets), "confirmed")
     if not more.isEmpty():
         groups = stage(connected_components(links.unionByName(more)), "groups")
     grouped = described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
