@@ -9,20 +9,14 @@ shuffle of a short row and never a wrong result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage, without_rows
+from forumlens.llm.frames import address, addressable, map_texts, stage, without_rows
+from forumlens.llm.repeat_filter import with_repeat_flag
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-#: Bits of the filter: 16 for each row, up to 32 MB.
-BITS_PER_ROW, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 28
-SEGMENTS = 64
 
 
 def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -30,54 +24,11 @@ def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def compute(texts: list[str]) -> dict:
         digests = [hashlib.sha256(text.encode().translate(None, WHITE_SPACE)).digest() for text in texts]
-        return {"n_chars": [len(text) for text in texts], "digest": digests}
+        keys = [int.from_bytes(digest[:8], "little", signed=True) for digest in digests]
+        return {"n_chars": [len(text) for text in texts], "digest": digests, "key": keys}
 
     keep = list(zip(("row_file", "row_index"), address()))
-    return map_texts(docs, lambda: compute, "n_chars bigint, digest binary", id_col=id_col, text_col=text_col, keep=keep)
-
-
-def filter_positions(digests: list[bytes], bits: int) -> np.ndarray:
-    """Two filter positions for each digest, as rows."""
-    words = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 4)[:, :2]
-    return (words % np.uint64(bits)).astype(np.int64)
-
-
-def repeated_filter(digests: DataFrame, bits: int) -> np.ndarray:
-    """The Bloom filter of digests met twice or more, as packed bits.
-
-    Tasks send the positions that they meet, each twice at most, to the task that holds the segment;
-    that task keeps two bits for each position.
-    """
-    span = bits // SEGMENTS
-
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            places, times = np.unique(filter_positions(batch.column("digest").to_pylist(), bits), return_counts=True)
-            for name, chosen in (("once", times == 1), ("often", times > 1)):
-                own = places[chosen]
-                edges = np.searchsorted(own, np.arange(SEGMENTS + 1) * span)
-                cells = [(own[a:b] % span).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {"segment": pa.array(range(SEGMENTS), pa.int32()), "often": [name == "often"] * SEGMENTS, "places": cells}
-                )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            counts = seen.setdefault(row["segment"], np.zeros(span, np.uint8))
-            places = np.frombuffer(row["places"], "<u4")
-            counts[places] = 2 if row["often"] else np.minimum(counts[places] + 1, 2)
-        for segment, counts in seen.items():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "bits": [np.packbits(counts == 2).tobytes()]})
-
-    met = digests.select("digest").mapInArrow(positions, "segment int, often boolean, places binary")
-    merged = met.repartition(SEGMENTS, "segment").mapInArrow(merge, "segment int, bits binary")
-    packed = np.zeros((SEGMENTS, span // 8), np.uint8)
-    for segment, part in merged.collect():  # bits / 8 bytes in all
-        packed[segment] = np.frombuffer(part, np.uint8)
-    return packed.ravel()
+    return map_texts(docs, lambda: compute, "n_chars bigint, digest binary, key bigint", id_col=id_col, text_col=text_col, keep=keep)
 
 
 def mark_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,20 +38,8 @@ def mark_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     empty, null ids come last, and of fully identical rows exactly one stays.  ``docs``
     should be a Parquet scan; anything else is staged first (see ``frames.addressable``).
     """
-    spark = docs.sparkSession
-    let_workers_import(spark)
     digests = stage(text_digests(addressable(docs, "exact-dedup"), id_col, text_col), "digests")
-    wanted = digests.count() * BITS_PER_ROW
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (wanted - 1).bit_length() if wanted else 0))
-    repeated = spark.sparkContext.broadcast(repeated_filter(digests, bits))
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(digest: pd.Series) -> pd.Series:
-        places = filter_positions(digest.tolist(), bits)
-        found = repeated.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
-        return pd.Series(found.all(axis=1))
-
-    asked = stage(digests.withColumn("asked", maybe_repeated("digest")), "digests-asked")
+    asked = stage(with_repeat_flag(digests, digests, "asked"), "digests-asked")
     alone = asked.where(~F.col("asked")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "digest", "row_file", "row_index"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
+from forumlens.llm.repeat_filter import with_repeat_flag
 from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shared_share, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
@@ -127,6 +128,8 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     found = stage(map_texts(known, lambda: window_keys, fields, id_col=id_col, text_col=text_col), "windows")
     windows = found.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("window"))
     windows = windows.select("doc_id", F.col("window.keys").alias("key"), F.col("window.places").alias("place"))
+    windows = with_repeat_flag(windows, found.select(F.explode("keys").alias("key")), "asked").where("asked").drop("asked")
+    windows = stage(windows, "repeated-windows")
     first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     first = first.where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
     met = windows.join(first, "key").where("doc_id > first_id")
