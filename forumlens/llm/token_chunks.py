@@ -17,6 +17,8 @@ from itertools import islice
 
 #: A space that is no part of a longer run of white space.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: A word with marks behind it, which tokenizers split there.
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 #: Distinct stretches that a worker remembers, in two generations.
 REMEMBERED = 500_000
 
@@ -37,6 +39,7 @@ class ChunkEncoder:
         self._limit = remembered // 2
         self._new: dict[str, bytes | None] = {}
         self._old: dict[str, bytes | None] = {}
+        self._marks: dict[str, bytes] = {}
 
     def _learn(self, wanted: set[str], leading: str) -> None:
         """Make ``wanted`` available in the newer generation; stretches that start blank get None."""
@@ -44,15 +47,25 @@ class ChunkEncoder:
         if len(self._new) + len(missing) > self._limit:
             self._old, self._new = self._new, {}
             missing = wanted
-        fresh = []
+        fresh, marked = [], {}
         for chunk in missing:
             if chunk in self._old:
                 self._new[chunk] = self._old[chunk]
             elif not chunk or chunk[0].isspace():
                 self._new[chunk] = None
+            elif (parts := WORD_AND_MARKS.fullmatch(chunk)) and parts[1].isalpha():
+                marked[chunk] = parts.groups()
             else:
                 fresh.append(chunk)
+        words = {word for word, _ in marked.values()}.difference(self._new, fresh)
+        self._new.update((word, self._old[word]) for word in words if word in self._old)
+        fresh += words.difference(self._new)
         self._new.update(zip(fresh, self._encode([leading + chunk for chunk in fresh])))
+        marks = list({mark for _, mark in marked.values()}.difference(self._marks))
+        self._marks.update(zip(marks, self._encode(marks)))
+        self._new.update((chunk, self._new[word] + self._marks[mark]) for chunk, (word, mark) in marked.items())
+        if len(self._marks) > self._limit:
+            self._marks.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
