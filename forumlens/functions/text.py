@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # Leading or trailing Unicode white space, as stripped before the sentiment length test.
 _EDGE_WHITESPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-# A URL run: 'http' up to the next white space.
-_URL_RUN = r"http\S+"
+# A URL run: 'http' up to the next Unicode white space.
+_URL_RUN = r"(?U)http[^\s\x{1c}-\x{1f}]+"
 # Word runs for vocabulary terms: Unicode letters, digits and underscore.
 WORD_RUN = r"[\p{L}\p{N}_]+"
 # Tokens for lexicon scoring: Unicode letters, digits and apostrophes.

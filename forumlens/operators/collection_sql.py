@@ -100,7 +100,7 @@ WITH i AS ({ITEMS_SELECT}),
 c AS (SELECT item_id, body AS text, toxicity_scores.toxicity AS tox FROM i
       WHERE kind = 'board_post' AND toxicity_scores IS NOT NULL AND body IS NOT NULL AND length(body) > 10),
 s AS (SELECT count(*) AS n, count(*) FILTER (WHERE tox > 0.35::DOUBLE) AS nt, count(*) FILTER (WHERE tox <= 0.35::DOUBLE) AS nn FROM c)
-SELECT item_id, text, round(tox, 6) AS toxicity FROM c, s WHERE s.n >= 50 AND s.nt >= 10 AND s.nn >= 10 AND tox > 0.35::DOUBLE"""
+SELECT item_id, text, tox AS toxicity FROM c, s WHERE s.n >= 50 AND s.nt >= 10 AND s.nn >= 10 AND tox > 0.35::DOUBLE"""
 
 _ANY = " OR ".join(f"contains({sql_lower('data')}, '{k}')" for k in CONFLICT_KEYWORDS)
 

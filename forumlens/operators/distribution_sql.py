@@ -48,7 +48,7 @@ SELECT 'all', CAST(count(*) AS BIGINT), round(avg(t), 6) FROM scored
 
 TOXICITY_CDF_SQL = f"""
 WITH {_SCORED}
-SELECT platform, CAST(rn AS BIGINT) AS rank, round(t, 6) AS toxicity, round(rn / cnt, 6) AS height
+SELECT platform, CAST(rn AS BIGINT) AS rank, t AS toxicity, rn / cnt AS height
 FROM (SELECT platform, t, row_number() OVER (PARTITION BY platform ORDER BY t) AS rn,
              count(*) OVER (PARTITION BY platform) AS cnt FROM scored)
 """
@@ -58,7 +58,7 @@ WITH {_SCORED},
 c AS (SELECT platform, t, count(*) AS k FROM scored GROUP BY platform, t),
 cum AS (SELECT platform, t, sum(k) OVER (PARTITION BY platform ORDER BY t) AS upto,
                sum(k) OVER (PARTITION BY platform) AS total FROM c)
-SELECT platform, round(t, 6) AS toxicity, CAST(upto AS BIGINT) AS n_at_or_below, round(upto / total, 6) AS height FROM cum
+SELECT platform, t AS toxicity, CAST(upto AS BIGINT) AS n_at_or_below, upto / total AS height FROM cum
 """
 
 _ATTRS = ("toxicity", "severe_toxicity", "identity_attack", "insult", "profanity", "threat")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.sources.polls import board_thread_posts, submission_page_comments, submission_page_posts
-from forumlens.sources.tables import TABLE_NAMES, table_path, write_time_partitioned
+from forumlens.sources.tables import TABLE_NAMES, append_rows, scan_or_empty, table_path
 
 
 def first_versions(versions: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -99,32 +99,28 @@ def stored_rows(new: DataFrame, kind: str) -> DataFrame:
 
 
 def run_board_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> int:
-    """Append new board posts from ``raw`` to the day-partitioned table under ``tables_root``.
+    """Append new board posts from ``raw`` to the table under ``tables_root``, creating it by day if there is none.
 
     Running it again over the same polls appends nothing.  Returns the rows added.
     """
-    from forumlens.sources.tables import scan_table
-
     path = table_path(tables_root, TABLE_NAMES[schemas.KIND_BOARD_POST])
-    existing = scan_table(spark, path, schemas.KIND_BOARD_POST)
+    existing = scan_or_empty(spark, path, schemas.KIND_BOARD_POST)
     new = stored_rows(ingest_board_polls(raw, existing), schemas.KIND_BOARD_POST)
     staged = _stage(spark, new, "board-ingest")
-    write_time_partitioned(staged, path)
+    append_rows(spark, staged, path)
     return staged.count()
 
 
 def run_reddit_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> tuple[int, int]:
-    """Append new submissions and comments from ``raw`` to their tables under ``tables_root``."""
-    from forumlens.sources.tables import scan_table
-
+    """Append new submissions and comments from ``raw`` to their tables under ``tables_root``, creating missing ones by day."""
     spath = table_path(tables_root, TABLE_NAMES[schemas.KIND_SUBMISSION])
     cpath = table_path(tables_root, TABLE_NAMES[schemas.KIND_COMMENT])
-    subs = scan_table(spark, spath, schemas.KIND_SUBMISSION)
-    coms = scan_table(spark, cpath, schemas.KIND_COMMENT)
+    subs = scan_or_empty(spark, spath, schemas.KIND_SUBMISSION)
+    coms = scan_or_empty(spark, cpath, schemas.KIND_COMMENT)
     new_s = _stage(spark, stored_rows(new_submissions(raw, subs), schemas.KIND_SUBMISSION), "submission-ingest")
     new_c = _stage(spark, stored_rows(new_comments(raw, coms), schemas.KIND_COMMENT), "comment-ingest")
-    write_time_partitioned(new_s, spath)
-    write_time_partitioned(new_c, cpath)
+    append_rows(spark, new_s, spath)
+    append_rows(spark, new_c, cpath)
     return new_s.count(), new_c.count()
 
 

@@ -49,11 +49,15 @@ def settled_items(score_log: DataFrame) -> DataFrame:
     return score_log.filter(F.col("status").isin(STATUS_SCORED, STATUS_SKIPPED)).select("item_id").distinct()
 
 
-def pending_scoring(items: DataFrame, score_log: DataFrame) -> DataFrame:
-    """``(item_id, kind, text)`` of items still needing scores, text cut to 20,000 characters."""
+def pending_scoring(items: DataFrame, score_log: DataFrame, max_chars: int | None = MAX_SCORING_CHARS) -> DataFrame:
+    """``(item_id, kind, text)`` of items still needing scores, text cut to ``max_chars`` characters.
+
+    Jobs that go on to score the items pass None: whether a text is too short to score is decided on all of it.
+    """
     rows = scoring_text(items).filter(~has_scores() & F.col("text").isNotNull())
     pending = rows.join(settled_items(score_log), "item_id", "left_anti")
-    return pending.select("item_id", "kind", truncate(F.col("text"), MAX_SCORING_CHARS).alias("text"))
+    text = F.col("text") if max_chars is None else truncate(F.col("text"), max_chars)
+    return pending.select("item_id", "kind", text.alias("text"))
 
 
 def scoring_backlog(items: DataFrame, score_log: DataFrame, seconds_per_item: float = SECONDS_PER_ITEM) -> DataFrame:
@@ -117,11 +121,12 @@ def score_pending(pending: DataFrame, scorer_factory: ScorerFactory) -> DataFram
     """``(item_id, status, toxicity_scores)`` for each pending item.
 
     Texts under 3 characters after stripping spaces, tabs, CR and LF are
-    ``skipped`` without calling the scorer; the rest go to the scorer in Arrow
-    batches and come back ``scored``, or ``failed`` when it raises or returns
+    ``skipped`` without calling the scorer.  Of the rest, the scorer gets the
+    first 20,000 characters of the stripped text in Arrow batches; they come back ``scored``, or ``failed`` when it raises or returns
     nothing.
     """
-    stripped = F.length(strip_blanks(F.col("text")))
+    pending = pending.withColumn("text", strip_blanks(F.col("text")))
+    stripped = F.length("text")
     skipped = pending.filter(stripped < F.lit(MIN_SCORING_CHARS)).select(
         "item_id", F.lit(STATUS_SKIPPED).alias("status"), F.lit(None).cast(SCORES).alias("toxicity_scores")
     )
@@ -168,7 +173,7 @@ def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log
     """
     from forumlens.session import scratch_path
 
-    results = score_pending(pending_scoring(items, score_log), scorer_factory)
+    results = score_pending(pending_scoring(items, score_log, max_chars=None), scorer_factory)
     staged = scratch_path(spark, "scoring")
     results.write.parquet(staged)
     done = spark.read.schema(schemas.SCORE_LOG).parquet(staged)

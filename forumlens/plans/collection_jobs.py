@@ -66,7 +66,7 @@ def run_scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_score_pending_items(spark: SparkSession, root: str) -> DataFrame:
-    pending = scoring.pending_scoring(items(spark, root), side(spark, root, "score_log"))
+    pending = scoring.pending_scoring(items(spark, root), side(spark, root, "score_log"), max_chars=None)
     return scoring.score_pending(pending, scoring.marker_word_scorer)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlens import schemas
+from forumlens.sources.fs import is_file, path_exists
 
 # File names of the tables in a data folder.
 TABLE_NAMES = {
@@ -97,6 +98,28 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "append", grain
     out.hint("rebalance", *parts).sortWithinPartitions("created_at").write.mode(mode).partitionBy(*parts).parquet(path)
 
 
+def scan_or_empty(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """``scan_table``, or an empty frame with the table's schema where nothing is stored yet."""
+    if path_exists(spark, location):
+        return scan_table(spark, location, kind)
+    return spark.createDataFrame([], schemas.TABLE_SCHEMAS[kind])
+
+
+def append_rows(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Append to a stored table in the layout that it has; a new table is laid out by day.
+
+    Day folders inside a folder of plain files would hide those files from readers, so a flat table stays flat.
+    """
+    if is_file(spark, path):
+        raise ValueError(f"{path} is a single file; rows can only be appended to a table stored as a folder")
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        if "day" not in stored.columns and not stored.isEmpty():
+            df.drop("day").write.mode("append").parquet(path)
+            return
+    write_time_partitioned(df, path)
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """The three stored tables as DataFrames."""

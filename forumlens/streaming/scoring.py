@@ -45,7 +45,7 @@ def stream_scoring(spark: SparkSession, tables_root: str, log_path: str, checkpo
     items = unify_items(*streams)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = pending_scoring(batch, _log(spark, log_path, baseline_log))
+        pending = pending_scoring(batch, _log(spark, log_path, baseline_log), max_chars=None)
         staged = scratch_path(spark, f"stream-scoring-{batch_id}")
         score_pending(pending, scorer_factory).write.parquet(staged)
         spark.read.schema(schemas.SCORE_LOG).parquet(staged).write.mode("append").parquet(log_path)

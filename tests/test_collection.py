@@ -73,6 +73,47 @@ def test_board_ingest_job_appends_day_partitions_once(spark, scratch):
     assert "day=2025-11-01" in days and "day=2025-10-30" in days
 
 
+def test_board_ingest_keeps_the_rows_of_a_flat_table(spark, scratch):
+    r = raw(spark, [("board_thread", "pol", "100", "2025-11-01 00:05:00", json.dumps({"posts": [{"no": 100, "time": 1761955200}]}))])
+    root = os.path.join(scratch, "tables")
+    path = os.path.join(root, "board_posts.parquet")
+    board(spark, [{"thread": 1, "post": n, "at": "2025-10-30 10:00:00", "com": "old"} for n in (1, 2)]).write.parquet(path)
+    assert ingest.run_board_ingest(spark, r, root) == 1
+    assert ingest.run_board_ingest(spark, r, root) == 0
+    assert sorted(x.post_number for x in spark.read.parquet(path).collect()) == [1, 2, 100]
+
+
+def test_board_ingest_starts_without_a_table(spark, scratch):
+    r = raw(spark, [("board_thread", "pol", "100", "2025-11-01 00:05:00", THREAD)])
+    root = os.path.join(scratch, "new")
+    assert ingest.run_board_ingest(spark, r, root) == 2
+    assert ingest.run_board_ingest(spark, r, root) == 0
+    assert spark.read.parquet(os.path.join(root, "board_posts.parquet")).count() == 2
+
+
+def test_text_after_many_blanks_is_scored(spark):
+    rows = board(spark, [{"thread": 1, "post": 1, "at": "2025-11-01 10:00:00", "com": " " * 20_000 + "you idiot"},
+                         {"thread": 1, "post": 2, "at": "2025-11-01 10:00:00", "com": " " * 20_000 + "a"}])
+    items = unify_items(rows, empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
+    pending = scoring.pending_scoring(items, empty(spark, schemas.SCORE_LOG), max_chars=None)
+    got = sorted(x.status for x in scoring.score_pending(pending, scoring.marker_word_scorer).collect())
+    assert got == ["scored", "skipped"]
+
+
+@pytest.mark.parametrize("copies", [1, 3, 7])
+def test_polarity_class_does_not_depend_on_copies(spark, copies):
+    lexicon = spark.createDataFrame([("fine", "word", 0.4)], schemas.LEXICON)
+    texts = spark.createDataFrame([("4chan", "fine")] * copies, "platform string, text string")
+    assert {x.s for x in sentiment.text_totals(texts, lexicon).collect()} == {0.4}
+
+
+def test_url_removal_stops_at_unicode_white_space(spark):
+    from forumlens.functions.text import remove_urls
+
+    df = spark.createDataFrame([("http://x.example\u00a0good http://y.example\u2003day",)], "t string")
+    assert df.select(remove_urls(F.col("t"))).first()[0] == "\u00a0good \u2003day"
+
+
 def test_dead_threads_and_targets(spark):
     def listing(nos):
         return json.dumps([{"threads": [{"no": n} for n in nos[:1]]}, {"threads": [{"no": n} for n in nos]}])
