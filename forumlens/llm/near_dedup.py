@@ -86,7 +86,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def first_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs to compare: all in small buckets, in others each document with the most central one and with its neighbour.
+    """Pairs to compare: all in small buckets, in others each document with the most central one.
 
     A document is central when it shares its buckets with many others, as the original of many edited copies does.
     """
@@ -95,7 +95,7 @@ def first_pairs(buckets: DataFrame) -> DataFrame:
     earlier = [F.lag("node", n).over(ranked).alias(f"back{n}") for n in range(1, SMALL_BUCKET)]
     seen = buckets.join(central, "node").select("size", "node", F.first("node").over(ranked).alias("hub"), *earlier)
     few = F.array(*(f"back{n}" for n in range(1, SMALL_BUCKET)))
-    others = F.when(F.col("size") <= SMALL_BUCKET, few).otherwise(F.array("hub", "back1"))
+    others = F.when(F.col("size") <= SMALL_BUCKET, few).otherwise(F.array("hub"))
     return ordered(seen.select("node", F.explode(others).alias("other")).where("other is not null"))
 
 
