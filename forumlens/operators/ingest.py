@@ -86,8 +86,8 @@ def ingest_reddit_polls(raw: DataFrame, submissions: DataFrame, comments: DataFr
     return subs.unionByName(coms).withColumn("day", F.to_date("created_at"))
 
 
-def stored_rows(new: DataFrame, kind: str) -> DataFrame:
-    """Ingest output in the stored layout of table ``kind``, with a NULL score column."""
+def stored_rows(new: DataFrame, kind: str, fetch_time: bool = False) -> DataFrame:
+    """Ingest output in the stored layout of table ``kind``, with a NULL score column and, if asked, the fetch time."""
     schema = schemas.TABLE_SCHEMAS[kind]
     cols = []
     for f in schema.fields:
@@ -95,6 +95,7 @@ def stored_rows(new: DataFrame, kind: str) -> DataFrame:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    cols += [F.col("fetched_at")] if fetch_time else []
     return new.select(*cols, F.to_date("created_at").alias("day"))
 
 

@@ -98,6 +98,30 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "append", grain
     out.hint("rebalance", *parts).sortWithinPartitions("created_at").write.mode(mode).partitionBy(*parts).parquet(path)
 
 
+def earlier_versions_path(location: str) -> str:
+    """Where versions are kept that were fetched before the stored version of their key but arrived after it."""
+    stem = location.removesuffix(".parquet")
+    return f"{stem}_earlier{location[len(stem):]}"
+
+
+def scan_first_versions(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """``scan_table`` with the earliest fetched version of each key, where polls have arrived out of order.
+
+    Stored files are never rewritten for that: the few earlier versions lie in a table of their own.
+    """
+    rows = scan_table(spark, location, kind)
+    earlier = earlier_versions_path(location)
+    if not path_exists(spark, earlier):
+        return rows
+    schema, key = schemas.TABLE_SCHEMAS[kind], list(schemas.TABLE_KEYS[kind])
+    given = [f.name for f in schema.fields if f.name not in (*key, "data", "toxicity_scores")]
+    versions = spark.read.schema(T.StructType([*schema.fields, T.StructField("fetched_at", T.TimestampType())])).parquet(earlier)
+    first = versions.groupBy(*key).agg(F.min(F.struct("fetched_at", "data", *given)).alias("first"))
+    joined = rows.join(first, key, "left")
+    replaced = {c: F.when(F.col("first").isNotNull(), F.col(f"first.{c}")).otherwise(F.col(c)) for c in ("data", *given)}
+    return joined.withColumns(replaced).select(*rows.columns)
+
+
 def scan_or_empty(spark: SparkSession, location: str, kind: str) -> DataFrame:
     """``scan_table``, or an empty frame with the table's schema where nothing is stored yet."""
     if path_exists(spark, location):
@@ -113,7 +137,7 @@ def append_rows(spark: SparkSession, df: DataFrame, path: str) -> None:
     if is_file(spark, path):
         raise ValueError(f"{path} is a single file; rows can only be appended to a table stored as a folder")
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema("created_at timestamp").parquet(path)
         if "day" not in stored.columns and not stored.isEmpty():
             df.drop("day").write.mode("append").parquet(path)
             return
@@ -130,11 +154,8 @@ class StoredTables:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "StoredTables":
-        return cls(
-            scan_table(spark, table_path(root, TABLE_NAMES[schemas.KIND_BOARD_POST]), schemas.KIND_BOARD_POST),
-            scan_table(spark, table_path(root, TABLE_NAMES[schemas.KIND_SUBMISSION]), schemas.KIND_SUBMISSION),
-            scan_table(spark, table_path(root, TABLE_NAMES[schemas.KIND_COMMENT]), schemas.KIND_COMMENT),
-        )
+        kinds = (schemas.KIND_BOARD_POST, schemas.KIND_SUBMISSION, schemas.KIND_COMMENT)
+        return cls(*(scan_first_versions(spark, table_path(root, TABLE_NAMES[kind]), kind) for kind in kinds))
 
 
 def load_side(spark: SparkSession, root: str, name: str) -> DataFrame:

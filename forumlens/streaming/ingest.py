@@ -3,16 +3,18 @@
 Each micro-batch is parsed exactly like the batch ingest, reduced to the first
 version per key, and merged into day-partitioned target tables:
 
-* keys already stored before the stream (the baseline tables) are dropped;
+* keys already stored, before the stream or by it, are not stored again;
 * keys new to the target are appended;
-* a key the stream stored earlier whose new version was fetched earlier still
-  (polls can land out of order) replaces it: only the affected day partitions
-  are rewritten, from a staged copy below the shared checkpoint folder.
-
-Stream-written rows keep their ``fetched_at`` for that comparison.  Lateness is
-unlimited: there is no watermark, because correctness comes from the key
-comparison, and every key includes the creation time.  Replaying a batch after
-a restart changes nothing.
+* a version of a key the stream stored earlier that was fetched earlier still
+  (polls can land out of order) is appended to a small table beside the target,
+  from which readers take it.
+
+Files are only ever added, so a stop at any point loses nothing, and batch and
+stream ingest can take turns on the same tables.  Stream-written rows keep their
+``fetched_at`` for the comparison; rows without one are never replaced.
+Lateness is unlimited: there is no watermark, because correctness comes from the
+key comparison, and every key includes the creation time.  Replaying a batch
+after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -24,20 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlens import schemas
-from forumlens.operators.ingest import first_versions
+from forumlens.operators.ingest import append_new, first_versions, stored_rows
 from forumlens.session import scratch_path
 from forumlens.sources.fs import path_exists
 from forumlens.sources.polls import board_thread_posts, submission_page_comments, submission_page_posts
-from forumlens.sources.tables import StoredTables
+from forumlens.sources.tables import TABLE_NAMES, StoredTables, append_rows, earlier_versions_path, scan_first_versions, table_path
 from forumlens.streaming.sources import read_parquet_stream, start_trigger
 
-TARGET_NAMES = {
-    schemas.KIND_BOARD_POST: "board_posts",
-    schemas.KIND_SUBMISSION: "submissions",
-    schemas.KIND_COMMENT: "post_comments",
-}
-
-
 def _versions(batch: DataFrame, kind: str) -> DataFrame:
     key = list(schemas.TABLE_KEYS[kind])
     if kind == schemas.KIND_BOARD_POST:
@@ -51,67 +46,30 @@ def _versions(batch: DataFrame, kind: str) -> DataFrame:
     return first_versions(rows, key, carry)
 
 
-def _target_schema_cols(kind: str) -> list[str]:
-    return [f.name for f in schemas.TABLE_SCHEMAS[kind].fields] + ["fetched_at", "day"]
-
-
-def target_schema(kind: str) -> T.StructType:
-    """Stored columns plus the fetch time the stream compares versions by, and the day partition."""
-    return T.StructType(
-        list(schemas.TABLE_SCHEMAS[kind].fields)
-        + [T.StructField("fetched_at", T.TimestampType()), T.StructField("day", T.DateType())]
-    )
-
-
-def _as_target(df: DataFrame, kind: str) -> DataFrame:
-    cols = []
-    for f in schemas.TABLE_SCHEMAS[kind].fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols, F.col("fetched_at"), F.to_date("created_at").alias("day"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, kind: str, target: str, baseline: DataFrame | None) -> None:
     """Merge one micro-batch's versions of ``kind`` into the target table at ``target``."""
     key = list(schemas.TABLE_KEYS[kind])
-    cand = _versions(batch, kind)
+    fetched = T.StructField("fetched_at", T.TimestampType())
+    versions = _versions(batch, kind)
     if baseline is not None:
-        cand = cand.join(baseline.select(*key), key, "left_anti")
-    cand = _as_target(cand, kind)
-    stage_root = scratch_path(spark, f"stream-{kind}")
-    schema = target_schema(kind)
-    cand.write.parquet(f"{stage_root}/cand")
-    cand = spark.read.schema(schema).parquet(f"{stage_root}/cand")
-    if not _exists(spark, target):
-        cand.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
-        return
-    current = spark.read.schema(schema).parquet(target).select(*_target_schema_cols(kind))
-    days = cand.select("day").distinct()
-    current_days = current.join(days, "day", "left_semi")
-    cur_keys = current_days.select(*key, F.col("fetched_at").alias("cur_at"), F.col("data").alias("cur_data"))
-    joined = cand.join(cur_keys, key, "left")
-    fresh = joined.filter(F.col("cur_at").isNull()).select(*cand.columns)
-    better = joined.filter(
-        F.col("cur_at").isNotNull()
-        & (F.struct(F.col("fetched_at"), F.col("data")) < F.struct(F.col("cur_at"), F.col("cur_data")))
-    ).select(*cand.columns)
-    better.write.parquet(f"{stage_root}/better")
-    better = spark.read.schema(schema).parquet(f"{stage_root}/better")
-    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
-    if better.isEmpty():
+        versions = append_new(baseline, versions, key)
+    versions = stored_rows(versions, kind, fetch_time=True)
+    staged = scratch_path(spark, f"stream-{kind}")
+    versions.write.parquet(staged)
+    versions = spark.read.schema(versions.schema).parquet(staged)
+    if not path_exists(spark, target):
+        append_rows(spark, versions, target)
         return
-    affected = better.select("day").distinct()
-    keep = current.join(affected, "day", "left_semi").join(better.select(*key), key, "left_anti")
-    rewritten = keep.unionByName(better)
-    rewritten.write.partitionBy("day").parquet(f"{stage_root}/rewrite")
-    staged = spark.read.schema(schema).parquet(f"{stage_root}/rewrite")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
+    stored = spark.read.schema(T.StructType([*schemas.TABLE_SCHEMAS[kind].fields, fetched])).parquet(target)
+    if "day" in stored.columns:
+        stored = stored.join(versions.select("day").distinct(), "day", "left_semi")
+    known = stored.select(*key, F.col("fetched_at").alias("stored_at"), F.col("data").alias("stored_data"), F.lit(True).alias("found"))
+    met = versions.join(known, key, "left")
+    earlier = met.where("stored_at is not null and struct(fetched_at, data) < struct(stored_at, stored_data)")
+    earlier = earlier.select(*versions.columns)
+    if not earlier.isEmpty():
+        append_rows(spark, earlier, earlier_versions_path(target))
+    append_rows(spark, met.where("found is null").select(*versions.columns), target)
 
 
 # Landed files per micro-batch by default, so a backlog is merged in bounded batches.
@@ -135,7 +93,7 @@ def stream_ingest_polls(spark: SparkSession, raw_path: str, target_root: str, ch
         batch = batch.persist()
         try:
             for kind in schemas.KINDS:
-                merge_batch(spark, batch, kind, f"{target_root}/{TARGET_NAMES[kind]}", base.get(kind))
+                merge_batch(spark, batch, kind, table_path(target_root, TABLE_NAMES[kind]), base.get(kind))
         finally:
             batch.unpersist()
 
@@ -147,10 +105,10 @@ def read_ingested(spark: SparkSession, target_root: str, kinds: Sequence[str] =
     """The rows the stream stored: ``(kind, community, thread_id, local_id, created_at, data)``."""
     parts = []
     for kind in kinds:
-        path = f"{target_root}/{TARGET_NAMES[kind]}"
-        if not _exists(spark, path):
+        path = table_path(target_root, TABLE_NAMES[kind])
+        if not path_exists(spark, path):
             continue
-        df = spark.read.schema(target_schema(kind)).parquet(path)
+        df = scan_first_versions(spark, path, kind)
         if kind == schemas.KIND_BOARD_POST:
             sel = [F.col("board_name").alias("community"), F.col("thread_number").cast("string").alias("thread_id"),
                    F.col("post_number").cast("string").alias("local_id")]

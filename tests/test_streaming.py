@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens import schemas
 from forumlens.operators import ingest, scoring, snapshots
 from forumlens.operators.items import unify_items
-from forumlens.sources.tables import StoredTables
+from forumlens.sources.tables import StoredTables, scan_first_versions, table_path
 from forumlens.streaming import dead_threads, ingest as stream_ingest, scoring as stream_scoring
 from tests.builders import board, empty, raw
 
@@ -65,6 +65,41 @@ def test_ingest_stream_skips_stored_keys(spark, scratch):
     assert [r.local_id for r in stream_ingest.read_ingested(spark, os.path.join(scratch, "t")).collect()] == ["101"]
 
 
+def ingest_once(spark, scratch):
+    query = stream_ingest.stream_ingest_polls(spark, f"{scratch}/landed", f"{scratch}/tables", f"{scratch}/ckpt", trigger="once")
+    query.awaitTermination()
+
+
+def test_stream_and_batch_ingest_take_turns_on_the_same_tables(spark, scratch):
+    landed, root = os.path.join(scratch, "landed"), os.path.join(scratch, "tables")
+    day = 1761955200
+    first = [("board_thread", "pol", "100", "2025-11-01 02:00:00", thread([post(100, day, "one")]))]
+    assert ingest.run_board_ingest(spark, raw(spark, first), root) == 1
+    land(spark, landed, "b1", [("board_thread", "pol", "100", "2025-11-01 03:00:00", thread([post(100, day, "edited"), post(101, day, "two, edited")]))])
+    ingest_once(spark, scratch)
+    # An earlier version of a stored post and a new post of the same day arrive together.
+    last = [("board_thread", "pol", "100", "2025-11-01 02:30:00", thread([post(101, day, "two"), post(102, day, "three")]))]
+    land(spark, landed, "b2", last)
+    ingest_once(spark, scratch)
+    assert ingest.run_board_ingest(spark, raw(spark, last), root) == 0
+    want = [(100, "one"), (101, "two"), (102, "three")]
+    for location in (root, f"file://{root}"):
+        path = table_path(location, "board_posts")
+        got = scan_first_versions(spark, path, schemas.KIND_BOARD_POST).collect()
+        assert sorted((r.post_number, json.loads(r.data)["com"]) for r in got) == want
+
+
+def test_stream_ingest_keeps_the_rows_of_a_flat_table(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    stored = board(spark, [{"thread": 100, "post": 100, "at": "2025-11-01 00:00:00", "com": "x"}])
+    stored.write.parquet(f"{root}/board_posts.parquet")
+    posts = [post(100, 1761955200, "x"), post(101, 1761955260, "y")]
+    land(spark, os.path.join(scratch, "landed"), "b1", [("board_thread", "pol", "100", "2025-11-01 02:00:00", thread(posts))])
+    ingest_once(spark, scratch)
+    got = scan_first_versions(spark, f"{root}/board_posts.parquet", schemas.KIND_BOARD_POST)
+    assert sorted(r.post_number for r in got.collect()) == [100, 101]
+
+
 def test_dead_thread_stream_equals_batch(spark, scratch):
     landed = os.path.join(scratch, "landed")
 
