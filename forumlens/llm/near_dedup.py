@@ -94,9 +94,9 @@ def first_pairs(buckets: DataFrame) -> DataFrame:
     ranked = Window.partitionBy("key").orderBy(F.desc("shared"), "node")
     earlier = [F.lag("node", n).over(ranked).alias(f"back{n}") for n in range(1, SMALL_BUCKET)]
     seen = buckets.join(central, "node").select("size", "node", F.first("node").over(ranked).alias("hub"), *earlier)
-    few = F.array(*(f"back{n}" for n in range(1, SMALL_BUCKET)))
+    few = F.array_compact(F.array(*(f"back{n}" for n in range(1, SMALL_BUCKET))))
     others = F.when(F.col("size") <= SMALL_BUCKET, few).otherwise(F.array("hub"))
-    return ordered(seen.select("node", F.explode(others).alias("other")).where("other is not null"))
+    return ordered(seen.select("node", F.explode(others).alias("other")))
 
 
 def ordered(pairs: DataFrame) -> DataFrame:
@@ -150,6 +150,18 @@ def links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     return found.drop_duplicates(["a", "group"])[["a", "b"]]
 
 
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links ``a, b``: only whole groups are joined, so the work follows the number of links."""
+    ends = links.select("a", "b")
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), "component")
+        ends = ends.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    tops = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("top"))
+    known = groups.join(tops, "component", "left").select("node", F.coalesce("top", "component").alias("component"))
+    alone = tops.join(groups, tops["component"] == groups["node"], "left_anti")  # nodes without a link so far
+    return known.unionByName(alone.select(F.col("component").alias("node"), F.col("top").alias("component")))
+
+
 def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every document in a group of near copies.
 
@@ -179,7 +191,7 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     groups = stage(connected_components(links), "groups")
     more = stage(remaining_links(buckets, groups, sets), "confirmed")
     if not more.isEmpty():
-        groups = stage(connected_components(links.unionByName(more)), "groups")
+        groups = stage(joined_groups(groups, more), "groups")
     grouped = described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return grouped.select(

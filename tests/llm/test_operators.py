@@ -86,6 +86,13 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in found} == {n: 0 if n < 100 else 100 for n in [*range(41), *range(100, 140)]}
 
 
+def test_further_links_join_whole_groups(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (9, 9), (10, 9)], "node long, component long")
+    links = spark.createDataFrame([(6, 2), (7, 10), (3, 4)], "a long, b long")
+    found = {tuple(row) for row in near_dedup.joined_groups(groups, links).collect()}
+    assert found == {(1, 1), (2, 1), (5, 1), (6, 1), (7, 7), (9, 7), (10, 7), (3, 3), (4, 3)}
+
+
 def test_repeated_passages(docs, nothing):
     rows = {(r.doc_id, r.start_word, r.end_word, r.first_id, r.first_start) for r in passages.find_repeats(docs).collect()}
     assert (11, 0, 60, 10, 40) in rows and (5, 0, 100, 3, 0) in rows
