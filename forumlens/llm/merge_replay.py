@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import map_texts
-from forumlens.llm.token_chunks import REMEMBERED, ChunkEncoder, id_bytes
+from forumlens.llm.token_chunks import ChunkEncoder, id_bytes
+
+#: Distinct words that a worker remembers beside the rank table and its merges.
+REMEMBERED = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -123,7 +126,7 @@ def replay_encoder(path: str, pattern: str) -> ChunkEncoder:
         ids.update(zip(words, map(id_bytes, replay.encode([word.encode() for word in words]))))
         return [b"".join(map(ids.__getitem__, found)) for found in pieces]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, REMEMBERED)
 
 
 def encode_texts(docs: DataFrame, ranks: str, pattern: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -18,9 +18,9 @@ from itertools import islice
 #: A space that is no part of a longer run of white space.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: A word with marks behind it, which tokenizers split there.
-WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([^\w\s]+)")
-#: Distinct stretches that a worker remembers, in two generations.
-REMEMBERED = 500_000
+WORD_AND_MARKS = re.compile(r"([^\W\d_]++)([^\w\s]++)")
+#: Distinct stretches that a worker remembers, in two generations: about 300 MB at most for ordinary words.
+REMEMBERED = 1_500_000
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -47,10 +47,12 @@ class ChunkEncoder:
         if len(self._new) + len(missing) > self._limit:
             self._old, self._new = self._new, {}
             missing = wanted
+        kept = missing & self._old.keys()
+        self._new.update((chunk, self._old[chunk]) for chunk in kept)
         fresh, marked = [], {}
-        for chunk in missing:
-            if chunk in self._old:
-                self._new[chunk] = self._old[chunk]
+        for chunk in missing - kept:
+            if chunk.isalpha():
+                fresh.append(chunk)
             elif not chunk or chunk[0].isspace():
                 self._new[chunk] = None
             elif (parts := WORD_AND_MARKS.fullmatch(chunk)) and parts[1].isalpha():
