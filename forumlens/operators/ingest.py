@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens import schemas
+from forumlens.session import staged
 from forumlens.sources.polls import board_thread_posts, submission_page_comments, submission_page_posts
-from forumlens.sources.tables import TABLE_NAMES, append_rows, scan_or_empty, table_path
+from forumlens.sources.tables import TABLE_NAMES, StoredTables, append_rows, scan_or_empty, table_path
 
 
 def first_versions(versions: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -99,36 +100,44 @@ def stored_rows(new: DataFrame, kind: str, fetch_time: bool = False) -> DataFram
     return new.select(*cols, F.to_date("created_at").alias("day"))
 
 
-def run_board_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> int:
-    """Append new board posts from ``raw`` to the table under ``tables_root``, creating it by day if there is none.
+def add_board_posts(spark: SparkSession, raw: DataFrame, tables_root: str, baseline: DataFrame | None = None) -> DataFrame:
+    """Append the posts of ``raw`` that are new to the table under ``tables_root``, and return them in its layout.
 
-    Running it again over the same polls appends nothing.  Returns the rows added.
+    A missing table is created by day.  ``baseline`` holds posts stored elsewhere, which are not new either.
     """
     path = table_path(tables_root, TABLE_NAMES[schemas.KIND_BOARD_POST])
-    existing = scan_or_empty(spark, path, schemas.KIND_BOARD_POST)
-    new = stored_rows(ingest_board_polls(raw, existing), schemas.KIND_BOARD_POST)
-    staged = _stage(spark, new, "board-ingest")
-    append_rows(spark, staged, path)
-    return staged.count()
+    new = ingest_board_polls(raw, scan_or_empty(spark, path, schemas.KIND_BOARD_POST))
+    return _add(new, path, schemas.KIND_BOARD_POST, baseline)
 
 
-def run_reddit_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> tuple[int, int]:
-    """Append new submissions and comments from ``raw`` to their tables under ``tables_root``, creating missing ones by day."""
+def add_reddit_rows(spark: SparkSession, raw: DataFrame, tables_root: str,
+                    baseline: StoredTables | None = None) -> tuple[DataFrame, DataFrame]:
+    """``add_board_posts`` for the submissions and the comments of ``raw``."""
     spath = table_path(tables_root, TABLE_NAMES[schemas.KIND_SUBMISSION])
     cpath = table_path(tables_root, TABLE_NAMES[schemas.KIND_COMMENT])
-    subs = scan_or_empty(spark, spath, schemas.KIND_SUBMISSION)
-    coms = scan_or_empty(spark, cpath, schemas.KIND_COMMENT)
-    new_s = _stage(spark, stored_rows(new_submissions(raw, subs), schemas.KIND_SUBMISSION), "submission-ingest")
-    new_c = _stage(spark, stored_rows(new_comments(raw, coms), schemas.KIND_COMMENT), "comment-ingest")
-    append_rows(spark, new_s, spath)
-    append_rows(spark, new_c, cpath)
-    return new_s.count(), new_c.count()
-
-
-def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Materialise ``df`` below the shared checkpoint folder before it is appended to a table it reads."""
-    from forumlens.session import scratch_path
-
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    subs = new_submissions(raw, scan_or_empty(spark, spath, schemas.KIND_SUBMISSION))
+    coms = new_comments(raw, scan_or_empty(spark, cpath, schemas.KIND_COMMENT))
+    return (
+        _add(subs, spath, schemas.KIND_SUBMISSION, baseline and baseline.submissions),
+        _add(coms, cpath, schemas.KIND_COMMENT, baseline and baseline.comments),
+    )
+
+
+def _add(new: DataFrame, path: str, kind: str, baseline: DataFrame | None) -> DataFrame:
+    if baseline is not None:
+        new = append_new(baseline, new, schemas.TABLE_KEYS[kind])
+    # Staged first, because the new rows are read from the table that they go to.
+    rows = staged(stored_rows(new, kind), f"{kind}-ingest")
+    append_rows(new.sparkSession, rows, path)
+    return rows
+
+
+def run_board_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> int:
+    """``add_board_posts``, returning the number of rows added; running it again over the same polls adds none."""
+    return add_board_posts(spark, raw, tables_root).count()
+
+
+def run_reddit_ingest(spark: SparkSession, raw: DataFrame, tables_root: str) -> tuple[int, int]:
+    """``add_reddit_rows``, returning the numbers of submissions and comments added."""
+    submissions, comments = add_reddit_rows(spark, raw, tables_root)
+    return submissions.count(), comments.count()

@@ -22,10 +22,13 @@ from forumlens import schemas
 from forumlens.functions.scores import has_scores, scores_from_response
 from forumlens.functions.text import strip_blanks, truncate
 from forumlens.schemas import SCORE_ATTRIBUTES, SCORES
+from forumlens.session import scratch_path
 
 MAX_SCORING_CHARS = 20_000
 MIN_SCORING_CHARS = 3
 SECONDS_PER_ITEM = 1.05
+# Items scored between two appends to the score log.
+SLICE_ITEMS = 100_000
 STATUS_SCORED, STATUS_SKIPPED, STATUS_FAILED = "scored", "skipped", "failed"
 
 # Functions of this module run inside Python workers; ship them by value so the
@@ -122,8 +125,8 @@ def score_pending(pending: DataFrame, scorer_factory: ScorerFactory) -> DataFram
 
     Texts under 3 characters after stripping spaces, tabs, CR and LF are
     ``skipped`` without calling the scorer.  Of the rest, the scorer gets the
-    first 20,000 characters of the stripped text in Arrow batches; they come back ``scored``, or ``failed`` when it raises or returns
-    nothing.
+    first 20,000 characters of the stripped text in Arrow batches; they come back
+    ``scored``, or ``failed`` when it raises or returns nothing.
     """
     pending = pending.withColumn("text", strip_blanks(F.col("text")))
     stripped = F.length("text")
@@ -165,20 +168,25 @@ def flatten_score_responses(responses: DataFrame) -> DataFrame:
     return responses.select("item_id", scores_from_response(F.col("payload")).alias("toxicity_scores"))
 
 
-def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log_path: str, scorer_factory: ScorerFactory) -> DataFrame:
-    """Score every pending item and append the results to the score log at ``log_path``.
+def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log_path: str, scorer_factory: ScorerFactory,
+                slice_items: int = SLICE_ITEMS) -> DataFrame:
+    """Score every pending item and append the results to the score log at ``log_path``; returns this run's results.
 
-    Results are first written below the shared checkpoint folder, which cuts
-    the lineage to the scorer so it runs once per item, then appended.
+    The items are scored in slices of about ``slice_items``, and each slice is logged before the next begins: a run
+    that stops midway has lost one slice at most, and the next run goes on from the log.
     """
-    from forumlens.session import scratch_path
-
-    results = score_pending(pending_scoring(items, score_log, max_chars=None), scorer_factory)
-    staged = scratch_path(spark, "scoring")
-    results.write.parquet(staged)
-    done = spark.read.schema(schemas.SCORE_LOG).parquet(staged)
-    done.write.mode("append").parquet(log_path)
-    return done
+    base = scratch_path(spark, "scoring")
+    pending = pending_scoring(items, score_log, max_chars=None)
+    slices = max(1, math.ceil(pending.count() / slice_items))
+    sliced = pending.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int"))
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{base}/pending")
+    waiting = spark.read.schema(sliced.schema).parquet(f"{base}/pending")
+    for n in range(slices):
+        # Written before it is logged, so that the scorer runs once per item.
+        done = f"{base}/results/slice={n}"
+        score_pending(waiting.filter(F.col("slice") == F.lit(n)).drop("slice"), scorer_factory).write.parquet(done)
+        spark.read.schema(schemas.SCORE_LOG).parquet(done).write.mode("append").parquet(log_path)
+    return spark.read.schema(schemas.SCORE_LOG).parquet(f"{base}/results").select(*schemas.SCORE_LOG.fieldNames())
 
 
 class MarkerWordScorer:

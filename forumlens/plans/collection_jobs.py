@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forumlens import schemas
 from forumlens.operators import ingest, scoring, snapshots
 from forumlens.operators.items import unify_items
 from forumlens.operators.sample import capped_sample
 from forumlens.plans.common import items, round_doubles, side, stored
+from forumlens.session import scratch_path
 from forumlens.sources import polls
 
 
@@ -49,12 +52,18 @@ def run_refresh_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_board_polls(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_board_polls(_raw(spark, root), stored(spark, root).board_posts)
+    """Add polled posts that the data folder has not stored to a table of this run, laid out by day; returns them."""
+    target = scratch_path(spark, "board-ingest")
+    new = ingest.add_board_posts(spark, _raw(spark, root), target, stored(spark, root).board_posts)
+    return new.drop("toxicity_scores")
 
 
 def run_ingest_reddit_polls(spark: SparkSession, root: str) -> DataFrame:
-    t = stored(spark, root)
-    return ingest.ingest_reddit_polls(_raw(spark, root), t.submissions, t.comments)
+    """Add polled submissions and comments as ``run_ingest_board_polls`` does; returns both, tagged by ``kind``."""
+    target = scratch_path(spark, "reddit-ingest")
+    subs, coms = ingest.add_reddit_rows(spark, _raw(spark, root), target, stored(spark, root))
+    subs, coms = subs.withColumn("kind", F.lit(schemas.KIND_SUBMISSION)), coms.withColumn("kind", F.lit(schemas.KIND_COMMENT))
+    return subs.unionByName(coms, allowMissingColumns=True).select(*ingest.REDDIT_COLUMNS)
 
 
 def run_pending_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +75,9 @@ def run_scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_score_pending_items(spark: SparkSession, root: str) -> DataFrame:
-    pending = scoring.pending_scoring(items(spark, root), side(spark, root, "score_log"), max_chars=None)
-    return scoring.score_pending(pending, scoring.marker_word_scorer)
+    """Score what the data folder's log has not settled, log the results for this run, and return them."""
+    log_path = f"{scratch_path(spark, 'score-log')}/score_log"
+    return scoring.run_scoring(spark, items(spark, root), side(spark, root, "score_log"), log_path, scoring.marker_word_scorer)
 
 
 def run_merge_scores(spark: SparkSession, root: str) -> DataFrame:

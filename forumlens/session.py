@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -49,6 +49,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/forumlens-{purpose}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back, so that it is computed once and its lineage is cut."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def build_local_session(app_name: str = "forumlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is tuned for."""
     spark = (

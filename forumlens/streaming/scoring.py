@@ -3,9 +3,8 @@
 The three stored tables are read as file streams and unified; each micro-batch
 is scored exactly like the batch job, against the score log as it stands, and
 its results are appended to the log before the batch commits.  A restart
-resumes from the checkpoint; the anti join against ``scored`` and ``skipped``
-log rows keeps a replayed batch from scoring an item twice.  Items that failed
-are left for a batch rerun.
+resumes from the checkpoint; the anti join against the log keeps a replayed
+batch from logging an item twice.  Items that failed are left for a batch rerun.
 """
 
 from __future__ import annotations
@@ -45,7 +44,13 @@ def stream_scoring(spark: SparkSession, tables_root: str, log_path: str, checkpo
     items = unify_items(*streams)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = pending_scoring(batch, _log(spark, log_path, baseline_log), max_chars=None)
+        ids = batch.select("item_id")
+        log = _log(spark, log_path, baseline_log).join(ids, "item_id", "left_semi")
+        if path_exists(spark, log_path):
+            # Whatever this log holds is done, failures too: a replayed batch must not log them again.
+            logged = spark.read.schema(schemas.SCORE_LOG).parquet(log_path).select("item_id")
+            batch = batch.join(logged, "item_id", "left_anti")
+        pending = pending_scoring(batch, log, max_chars=None)
         staged = scratch_path(spark, f"stream-scoring-{batch_id}")
         score_pending(pending, scorer_factory).write.parquet(staged)
         spark.read.schema(schemas.SCORE_LOG).parquet(staged).write.mode("append").parquet(log_path)

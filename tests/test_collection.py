@@ -252,12 +252,41 @@ def test_reddit_ingest_job_appends_once(spark, scratch):
     assert "day=2025-11-01" in os.listdir(os.path.join(root, "post_comments.parquet"))
 
 
+def test_interrupted_scoring_keeps_finished_slices(spark, scratch, monkeypatch):
+    rows = [{"thread": 1, "post": n, "at": "2025-11-01 10:00:00", "com": f"text number {n}"} for n in range(40)]
+    items = unify_items(board(spark, rows), empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
+    log_path, score, calls = os.path.join(scratch, "log"), scoring.score_pending, []
+
+    def stops_at_third(pending, factory):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return score(pending, factory)
+
+    monkeypatch.setattr(scoring, "score_pending", stops_at_third)
+    with pytest.raises(RuntimeError):
+        scoring.run_scoring(spark, items, empty(spark, schemas.SCORE_LOG), log_path, scoring.marker_word_scorer, slice_items=10)
+    log = spark.read.schema(schemas.SCORE_LOG).parquet(log_path)
+    finished = {x.item_id for x in log.collect()}
+    assert 0 < len(finished) < 40
+    rest = scoring.run_scoring(spark, items, log, log_path, scoring.marker_word_scorer, slice_items=10)
+    again = {x.item_id for x in rest.collect()}
+    assert not finished & again and len(finished | again) == 40
+
+
+def test_ingest_leaves_out_rows_stored_elsewhere(spark, scratch):
+    r = raw(spark, [("board_thread", "pol", "100", "2025-11-01 00:05:00", THREAD)])
+    known = board(spark, [{"thread": 100, "post": 100, "at": "2025-11-01 00:00:00", "com": "stored"}])
+    added = [ingest.add_board_posts(spark, r, scratch, known).collect() for _ in range(2)]
+    assert [[x.post_number for x in rows] for rows in added] == [[101], []]
+
+
 def test_booster_and_negator_rules(spark):
     lexicon = spark.createDataFrame(
         [("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", 0.293), ("not", "negator", -0.74)], schemas.LEXICON)
     texts = spark.createDataFrame([("4chan", "this is very good"), ("4chan", "this is not good"), ("4chan", "very bad and good")],
                                   "platform string, text string")
-    s = {x.text: x.s for x in sentiment.rule_sums(texts, lexicon).collect()}
+    s = {x.text: x.s for x in sentiment.text_sums(texts, lexicon, rules=True).collect()}
     assert s["this is very good"] == pytest.approx(2.293)
     assert s["this is not good"] == pytest.approx(-1.48)
     assert s["very bad and good"] == pytest.approx(-2.293 + 2.0 + 0.293 * 0.9)

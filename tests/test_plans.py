@@ -5,6 +5,7 @@ import os
 import pytest
 
 from forumlens.operators import distribution as dist
+from forumlens.operators import scoring
 from forumlens.plans import collection_jobs as cj
 from forumlens.plans import distribution_jobs as dj
 from forumlens.plans import report_jobs as rj
@@ -36,7 +37,15 @@ def test_no_python_stage_outside_the_scorer(spark, root, runner):
 
 
 def test_scoring_runs_the_scorer_in_arrow_batches(spark, root):
-    assert "MapInPandas" in plan_of(cj.run_score_pending_items(spark, root))
+    pending = cj.run_pending_scoring(spark, root)
+    assert "MapInPandas" in plan_of(scoring.score_pending(pending, scoring.marker_word_scorer))
+
+
+def test_polarity_never_shuffles_texts(spark, root):
+    plan = tj.run_score_polarity(spark, root)._jdf.queryExecution()
+    steps = spark._jvm.PythonSQLUtils.explainString(plan, "formatted").split("\n\n")
+    exchanges = [step for step in steps if ") Exchange" in step.split("\n")[0]]
+    assert exchanges and not any(f"{column}#" in step for step in exchanges for column in ("text", "body", "data"))
 
 
 def test_keyword_table_scans_each_table_once(spark, root):
