@@ -29,7 +29,7 @@ class Dashboard:
         return {
             "histogram": dist.toxicity_histogram(self.items, platform, start, end),
             "stats": dist.toxicity_stats(self.items, platform, start, end),
-            "cdf": dist.toxicity_cdf(self.items, platform, start, end),
+            "cdf": dist.toxicity_cdf_compact(self.items, platform, start, end),
         }
 
     def keywords(self, platform: str = "all", threshold: float = 0.35, keywords: Sequence[str] | None = None) -> dict[str, DataFrame]:

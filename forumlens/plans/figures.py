@@ -1,7 +1,7 @@
 """The data behind the eight report figures, computed in one run.
 
 1. polarity classes per platform; 2. fifty-bin toxicity histograms; 3. toxicity
-CDFs; 4. keyword shift between toxicity groups; 5. attribute means and ratios;
+CDFs, one point per distinct score; 4. keyword shift between toxicity groups; 5. attribute means and ratios;
 6. the event response timeline; 7. daily new threads on one board; 8. hourly
 posts on that board.  Each figure is a DataFrame; ``long_form`` stacks them as
 ``(figure, row)`` with each row as JSON text, for storage in one table.
@@ -25,7 +25,7 @@ def analysis_figures(items_df: DataFrame, lexicon: DataFrame, board: str = "pol"
     return {
         "1_polarity": sen.polarity_summary(items_df, lexicon),
         "2_histogram": dist.toxicity_histogram_auto(items_df),
-        "3_cdf": dist.toxicity_cdf(items_df),
+        "3_cdf": dist.toxicity_cdf_compact(items_df),
         "4_keyword_shift": kw.keyword_shift(items_df),
         "5_attribute_means": ratio,
         "6_event_response": tl.event_response(items_df),

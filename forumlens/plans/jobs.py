@@ -21,7 +21,7 @@ from forumlens.operators import sentiment as sen
 from forumlens.operators import volume as vol
 from forumlens.operators.items import items_of
 from forumlens.plans.common import round_doubles, side, stored
-from forumlens.session import scratch_path
+from forumlens.session import scratch_path, staged
 from forumlens.sources.exports import (
     board_export_rows,
     comment_export_rows,
@@ -154,10 +154,12 @@ def sentiment_report(spark: SparkSession, board_export: str, submission_export:
         export_text(spark, submission_export, schemas.KIND_SUBMISSION)
     )
     report = sen.ExportSentiment(texts, lexicon)
+    report.totals = staged(report.totals, "text-sentiment")
     return SentimentReport(report.shares(), report.by_keyword(), report.common())
 
 
 def run_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three tables of the report over new exports of the data folder, and return the class shares."""
     tables = stored(spark, root)
     export_dir = scratch_path(spark, "sentiment-exports")
     board = f"{export_dir}/{EXPORT_FOLDERS[schemas.KIND_BOARD_POST]}"
@@ -165,7 +167,9 @@ def run_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
     write_export(export_board_matches(tables.board_posts), board)
     write_export(export_submission_matches(tables.submissions), subs)
     report = sentiment_report(spark, board, subs, side(spark, root, "lexicon"))
-    return round_doubles(report.shares)
+    out = scratch_path(spark, "sentiment-report")
+    report.write(out)
+    return round_doubles(spark.read.schema(report.shares.schema).parquet(f"{out}/shares"))
 
 
 @dataclass(frozen=True)
@@ -196,7 +200,11 @@ def volume_report(items: DataFrame, keywords: Sequence[str] | None = None) -> Vo
 
 
 def run_volume_report(spark: SparkSession, root: str) -> DataFrame:
-    return volume_report(items_of(stored(spark, root))).cumulative
+    """Write the four tables of the report, and return the running totals."""
+    report = volume_report(items_of(stored(spark, root)))
+    out = scratch_path(spark, "volume-report")
+    report.write(out)
+    return spark.read.schema(report.cumulative.schema).parquet(f"{out}/cumulative")
 
 
 def _export_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
