@@ -19,8 +19,9 @@ from itertools import islice
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: A word with marks behind it, which tokenizers split there.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]++)([^\w\s]++)")
-#: Distinct stretches that a worker remembers, in two generations: about 300 MB at most for ordinary words.
-REMEMBERED = 1_500_000
+#: Distinct stretches that a worker remembers, in two generations, and their mean length at most: stretches of
+#: text without spaces may be long.
+REMEMBERED, MEAN_LENGTH = 500_000, 16
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -37,6 +38,7 @@ class ChunkEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self._encode = encode
         self._limit = remembered // 2
+        self._characters = 0
         self._new: dict[str, bytes | None] = {}
         self._old: dict[str, bytes | None] = {}
         self._marks: dict[str, bytes] = {}
@@ -44,9 +46,11 @@ class ChunkEncoder:
     def _learn(self, wanted: set[str], leading: str) -> None:
         """Make ``wanted`` available in the newer generation; stretches that start blank get None."""
         missing = wanted.difference(self._new)
-        if len(self._new) + len(missing) > self._limit:
+        self._characters += sum(map(len, missing))
+        if len(self._new) + len(missing) > self._limit or self._characters > self._limit * MEAN_LENGTH:
             self._old, self._new = self._new, {}
             missing = wanted
+            self._characters = sum(map(len, missing))
         kept = missing & self._old.keys()
         self._new.update((chunk, self._old[chunk]) for chunk in kept)
         fresh, marked = [], {}
