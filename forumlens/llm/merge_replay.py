@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import map_texts
-from forumlens.llm.token_chunks import REMEMBERED, ChunkEncoder, id_bytes
+from forumlens.llm.token_chunks import REMEMBERED, ChunkEncoder
+
+#: Stands for "joins to nothing"; greater than every pair of ids.
+NO_PAIR = np.iinfo(np.int64).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,79 +33,101 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.single = [ranks[bytes([value])] for value in range(256)]
-        #: From a pair of ids, as one number, to the id of the token that they join to.
-        self.joined = {
+        self.single = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
+        joined = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word, lowest rank first and leftmost among equal ranks."""
-        whole = {n: [self.ranks[word]] for n, word in enumerate(words) if word in self.ranks}
-        split = [n for n, word in enumerate(words) if n not in whole]
-        tokens: list[int] = []
-        after: list[int] = []
-        before: list[int] = []
-        starts = []
-        for n in split:
-            start, size = len(tokens), len(words[n])
-            starts.append(start)
-            tokens += map(self.single.__getitem__, words[n])
-            after += range(start + 1, start + size)
-            before += range(start - 1, start + size - 1)
-            if size:
-                after.append(-1)
-                before[start] = -1
-        self._merge(tokens, after, before)
-        for n, start in zip(split, starts):
-            ids, at = [], start if words[n] else -1
-            while at >= 0:
-                ids.append(tokens[at])
-                at = after[at]
-            whole[n] = ids
-        return [whole[n] for n in range(len(words))]
-
-    def _merge(self, tokens: list[int], after: list[int], before: list[int]) -> None:
-        joined = self.joined.get
-        spots: dict[int, list[int]] = {}
+        #: Pairs of ids, as one number each and in order, and the ids of the tokens that they join to.
+        self.pairs = np.array([*sorted(joined), NO_PAIR], np.int64)
+        self.results = np.array([*map(joined.__getitem__, self.pairs[:-1].tolist()), NO_PAIR], np.int64)
+        #: Tokens that are part of a pair with a lower rank than their own: that pair comes before their further places.
+        self.overtaken = {part for pair, rank in joined.items() for part in (pair >> 32, pair & 0xFFFFFFFF) if rank < part}
+
+    def _join(self, left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+        """The ids that pairs of ids join to, or NO_PAIR; the id -1 joins with nothing."""
+        wanted = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.results[at], NO_PAIR)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as little-endian unsigned 32-bit numbers: lowest rank first, leftmost among equal ranks."""
+        whole = list(map(self.ranks.get, words))
+        split = [n for n, rank in enumerate(whole) if rank is None]
+        sizes = np.array([len(words[n]) for n in split], np.int64)
+        tokens = self._merge(self.single[np.frombuffer(b"".join(words[n] for n in split), np.uint8)], sizes)
+        edges = np.concatenate([[0], np.cumsum(tokens >= 0)])[np.concatenate([[0], np.cumsum(sizes)])] * 4
+        data = tokens[tokens >= 0].astype("<u4").tobytes()
+        ids = [b"" if rank is None else rank.to_bytes(4, "little") for rank in whole]
+        for n, start, stop in zip(split, edges.tolist(), edges[1:].tolist()):
+            ids[n] = data[start:stop]
+        return ids
+
+    def _merge(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Merge the tokens of words laid side by side; a token that joins the one before it leaves -1."""
+        size = len(tokens)
+        tokens = np.append(tokens, -1)  # stands before and after every word
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        stops = np.cumsum(sizes[sizes > 0])
+        after[stops - 1] = before[stops[:-1]] = before[:1] = after[size] = size
+        joins = self._join(tokens, tokens[after])  # what the pair that starts at each place joins to
+        places: dict[int, list[int]] = {}
         ranks: list[int] = []
 
-        def note(rank: int, at: int) -> None:
-            if rank in spots:
-                spots[rank].append(at)
-            else:
-                spots[rank] = [at]
-                heappush(ranks, rank)
-
-        for at, following in enumerate(after):
-            if following >= 0 and (rank := joined(tokens[at] << 32 | tokens[following])) is not None:
-                note(rank, at)
+        def note(at: np.ndarray) -> None:
+            found = joins[at]
+            usable = found != NO_PAIR
+            for rank, place in zip(found[usable].tolist(), at[usable].tolist()):
+                if rank in places:
+                    places[rank].append(place)
+                else:
+                    places[rank] = [place]
+                    heappush(ranks, rank)
+
+        note(np.arange(size))
         while ranks:
             rank = heappop(ranks)
-            places = sorted(spots.pop(rank))
-            for done, at in enumerate(places, 1):
+            at = np.array(places.pop(rank))
+            at = at[joins[at] == rank]
+            following = after[at]
+            if rank in self.overtaken or (joins[following] == rank).any():
+                at = np.unique(at)
+                chosen = apart(at, after)
+                later, at = at[~chosen], at[chosen]
+                if rank in self.overtaken:
+                    ends = after[at]
+                    left = np.where(before[at] == np.append(-1, ends[:-1]), rank, tokens[before[at]])
+                    lower = np.minimum(self._join(left, rank), self._join(np.full(len(at), rank), tokens[after[ends]])) < rank
+                    chosen = up_to_first(lower, word[at])
+                    later, at = np.append(later, at[~chosen]), at[chosen]
+                if len(later):
+                    places[rank] = later.tolist()
+                    heappush(ranks, rank)
                 following = after[at]
-                if following < 0 or tokens[at] < 0 or joined(tokens[at] << 32 | tokens[following]) != rank:
-                    continue
-                lowest = rank
-                tokens[at], tokens[following] = rank, -1
-                after[at] = beyond = after[following]
-                if beyond >= 0:
-                    before[beyond] = at
-                    if (new := joined(rank << 32 | tokens[beyond])) is not None:
-                        note(new, at)
-                        lowest = min(lowest, new)
-                previous = before[at]
-                if previous >= 0 and (new := joined(tokens[previous] << 32 | rank)) is not None:
-                    note(new, previous)
-                    lowest = min(lowest, new)
-                if lowest < rank and done < len(places):  # the new pair goes before the places still to come
-                    for later in places[done:]:
-                        note(rank, later)
-                    break
+            beyond = after[following]
+            tokens[at], tokens[following], joins[following] = rank, -1, NO_PAIR
+            after[at], before[beyond] = beyond, at
+            touched = np.concatenate([at, before[at]])
+            joins[touched] = self._join(tokens[touched], tokens[after[touched]])
+            note(touched)
+        return tokens[:size]
+
+
+def up_to_first(marked: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Which entries to take so that each word's stop with its first marked one; entries of a word stand together."""
+    earlier = np.cumsum(marked) - marked
+    starts = np.diff(word, prepend=-1) != 0
+    return earlier == np.maximum.accumulate(np.where(starts, earlier, 0))
+
+
+def apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of the ascending places to take from the left so that no two share a token."""
+    index = np.arange(len(at))
+    linked = np.concatenate([[False], after[at[:-1]] == at[1:]])
+    return (index - np.maximum.accumulate(np.where(linked, 0, index))) % 2 == 0
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +145,7 @@ def replay_encoder(path: str, pattern: str) -> ChunkEncoder:
         if len(ids) > REMEMBERED // 2:
             ids.clear()
         words = [word for word in distinct if word not in ids]
-        ids.update(zip(words, map(id_bytes, replay.encode([word.encode() for word in words]))))
+        ids.update(zip(words, replay.encode([word.encode() for word in words])))
         return [b"".join(map(ids.__getitem__, found)) for found in pieces]
 
     return ChunkEncoder(encode)

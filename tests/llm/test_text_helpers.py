@@ -42,7 +42,7 @@ def test_merge_replay_equals_tiktoken():
     import tiktoken
 
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    texts = ODD_TEXTS + random_texts(2000) + ["ab" * 700, "nan" * 300]
+    texts = ODD_TEXTS + random_texts(2000) + random_texts(500, "aeh=") + ["ab" * 30_000, "nan" * 300, "=" * 9_999]
     reference = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_replay.read_ranks(path), special_tokens={})
     found = merge_replay.replay_encoder(path, SPLIT_PATTERN).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [reference.encode_ordinary(text) for text in texts]
