@@ -28,13 +28,16 @@ from forumlens.streaming.sources import read_parquet_stream, start_trigger
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "community string, fetched_at timestamp, thread_number bigint"
-STATE_SCHEMA = "last_at timestamp, threads array<bigint>"
+# Times are epoch microseconds here, so that nothing depends on a worker's time zone.
+FOUND_SCHEMA = "community string, at_micros bigint, thread_number bigint"
+STATE_SCHEMA = "last_at bigint, threads array<bigint>"
 
 
 def listing_sets(raw: DataFrame) -> DataFrame:
-    """``(community, fetched_at, threads)`` per landed board listing row."""
-    return raw.filter(F.col("feed") == F.lit(FEED_BOARD_LISTING)).select(
-        "community", "fetched_at", listing_thread_numbers(F.col("payload")).alias("threads")
+    """``(community, at_micros, threads)`` per landed board listing row; one without a time is no snapshot."""
+    listings = raw.filter((F.col("feed") == F.lit(FEED_BOARD_LISTING)) & F.col("fetched_at").isNotNull())
+    return listings.select(
+        "community", F.unix_micros("fetched_at").alias("at_micros"), listing_thread_numbers(F.col("payload")).alias("threads")
     )
 
 
@@ -45,33 +48,33 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         last_at, threads = state.get
         last = set(int(t) for t in threads)
     frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["fetched_at", "threads"])
-    snapshots: dict = {}
-    for at, threads in zip(rows["fetched_at"], rows["threads"]):
-        ts = pd.Timestamp(at)
-        snapshots.setdefault(ts, set()).update(int(t) for t in (threads if threads is not None else []))
+    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["at_micros", "threads"])
+    snapshots: dict[int, set[int]] = {}
+    for micros, threads in zip(rows["at_micros"], rows["threads"]):
+        snapshots.setdefault(int(micros), set()).update(int(t) for t in (threads if threads is not None else []))
     out_at, out_no = [], []
-    for ts in sorted(snapshots):
-        if last_at is not None and ts <= pd.Timestamp(last_at):
+    for micros in sorted(snapshots):
+        if last_at is not None and micros <= last_at:
             continue
-        current = snapshots[ts]
+        current = snapshots[micros]
         if last is not None:
             for t in sorted(last - current):
-                out_at.append(ts)
+                out_at.append(micros)
                 out_no.append(t)
-        last_at, last = ts, current
+        last_at, last = micros, current
     if last_at is not None:
-        state.update((pd.Timestamp(last_at).to_pydatetime(), sorted(last)))
-    yield pd.DataFrame({"community": [community] * len(out_no), "fetched_at": out_at, "thread_number": out_no})
+        state.update((last_at, sorted(last)))
+    yield pd.DataFrame({"community": [community] * len(out_no), "at_micros": out_at, "thread_number": out_no})
 
 
 def dead_thread_stream(raw_stream: DataFrame) -> DataFrame:
     """Streaming frame of dead threads per snapshot, from a stream of landed polls."""
-    return (
+    found = (
         listing_sets(raw_stream)
         .groupBy("community")
-        .applyInPandasWithState(_advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_advance, FOUND_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
+    return found.select("community", F.timestamp_micros("at_micros").alias("fetched_at"), "thread_number")
 
 
 # Landed files per micro-batch by default; it bounds the listings one board hands to pandas.

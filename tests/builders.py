@@ -10,9 +10,9 @@ from forumlens import schemas
 UTC = dt.timezone.utc
 
 
-def ts(text: str) -> dt.datetime:
-    """A naive UTC datetime from ISO text (sessions in the tests run in UTC)."""
-    return dt.datetime.fromisoformat(text)
+def ts(text: str | None) -> dt.datetime | None:
+    """A naive UTC datetime from ISO text (sessions in the tests run in UTC); None stays None."""
+    return None if text is None else dt.datetime.fromisoformat(text)
 
 
 def scores(tox=None, **others):

@@ -109,7 +109,8 @@ def test_dead_thread_stream_equals_batch(spark, scratch):
     batches = [
         [("board_listing", "pol", "threads", "2025-11-01 00:00:00", listing([1, 2])),
          ("board_listing", "wrl", "threads", "2025-11-01 00:01:00", listing([7]))],
-        [("board_listing", "pol", "threads", "2025-11-01 00:05:00", listing([2, 3]))],
+        [("board_listing", "pol", "threads", "2025-11-01 00:05:00", listing([2, 3])),
+         ("board_listing", "pol", "threads", None, listing([99]))],
         [("board_listing", "pol", "threads", "2025-11-01 00:10:00", "{}"),
          ("board_listing", "wrl", "threads", "2025-11-01 00:11:00", listing([8]))],
     ]
