@@ -3,8 +3,8 @@
 Every hash function orders the word shingles of a text.  All subsequences of a certain length or more that have the same
 minimum form one compact window; a Cartesian tree over the hashes lists these windows, about two for each such length.
 Documents that hold a passage in common share its windows' minima, so they meet by hash value without
-comparing positions.  Each document is then compared with the first one that has the value, aligned at the shared
-shingle, and what matches is confirmed on the words.
+comparing positions.  Each document is then compared with the first one that has the value, wherever the two
+share shingles, and what matches is confirmed on the words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
 from forumlens.llm.repeat_filter import with_repeat_flag
-from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shared_share, shingles
+from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
 LEAST_WORDS, LEAST_SHARED = 50, 75
@@ -73,10 +73,30 @@ def short_hashes(texts: list[str]) -> dict:
     return {"words": [(words.of(n) >> np.uint64(32)).astype("<u4").tobytes() for n in range(len(texts))]}
 
 
+def alignments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All shifts between the texts at which they share words: inserted and deleted words move what follows.
+
+    Each shingle on the left is set against its first place on the right.  Where shingles recur, a lone match says little,
+    and one of ``LEAST_WORDS`` is enough for one word over and over.
+    """
+    lefts, rights = (shingles(part.astype(np.uint64)) for part in (left, right))
+    if not len(lefts) or not len(rights):
+        return np.zeros(0, np.int64)
+    _, inverse, counts = np.unique(lefts, return_inverse=True, return_counts=True)
+    known, first, right_counts = np.unique(rights, return_index=True, return_counts=True)
+    at = np.minimum(np.searchsorted(known, lefts), len(known) - 1)
+    places = np.flatnonzero(known[at] == lefts)
+    at, shifts = at[places], places - first[at[places]]
+    once = (counts[inverse[places]] == 1) & (right_counts[at] == 1)
+    follows = np.zeros(len(places), bool)
+    follows[1:] = (np.diff(places) == 1) & (np.diff(shifts) == 0)
+    return np.unique(np.concatenate([shifts[once | follows], shifts[::LEAST_WORDS]]))
+
+
 def common_runs(left: np.ndarray, right: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs of equal words along the given alignments: start and end on the left, start on the right."""
     runs = []
-    for shift in np.unique(shifts).tolist():
+    for shift in shifts.tolist():
         low, high = max(0, shift), min(len(left), len(right) + shift)
         if high - low < SHINGLE_WORDS:
             continue
@@ -86,30 +106,47 @@ def common_runs(left: np.ndarray, right: np.ndarray, shifts: np.ndarray) -> list
     return sorted(runs)
 
 
-def repeated_passages(left: np.ndarray, right: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int, int]]:
+def chained(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Runs that follow each other closely on both sides; of words that two runs claim, the first keeps them."""
+    chains, open_chains = [], []
+    for start, end, other in runs:
+        open_chains = [chain for chain in open_chains if start - chain[-1][1] <= GAP]
+        best = None
+        for chain in open_chains:
+            last, last_end, last_other = chain[-1]
+            other_end = last_other + last_end - last
+            claimed = max(0, last_end - start, other_end - other)
+            if other - other_end <= GAP and end - start - claimed >= SHINGLE_WORDS and start > last and other > last_other:
+                best = min(best or (claimed + GAP, None), (claimed, chain), key=lambda item: item[0])
+        if best and best[1]:
+            best[1].append((start + best[0], end, other + best[0]))
+        if not best or best[0] and end - start >= LEAST_WORDS:
+            chains.append([(start, end, other)])
+            open_chains.append(chains[-1])
+    return chains
+
+
+def repeated_passages(left: np.ndarray, right: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Passages that both texts hold: start and end on the left, start and end on the right.
 
-    Equal runs that follow each other closely on both sides are one edited passage if its versions are similar
-    enough.  Otherwise its runs count one by one.
+    Equal runs that follow each other closely on both sides are one edited passage as far as its versions are similar
+    enough; passages may overlap.
     """
-    chains: list[list[tuple[int, int, int]]] = []
-    for run in common_runs(left, right, shifts):
-        if chains:
-            start, end, other = chains[-1][-1]
-            if run[0] - end <= GAP and abs(run[2] - (other + end - start)) <= GAP:
-                chains[-1].append(run)
-                continue
-        chains.append([run])
     found = []
-    for chain in chains:
-        start, end = chain[0][0], max(run[1] for run in chain)
-        other, other_end = chain[0][2], max(run[2] + run[1] - run[0] for run in chain)
-        sets = [np.unique(shingles(part.astype(np.uint64))) for part in (left[start:end], right[other:other_end])]
-        both, union = shared_share(*sets)
-        if 100 * both >= LEAST_SHARED * union:
-            found += [(start, end, other, other_end)] if end - start >= LEAST_WORDS else []
-        else:
-            found += [(a, b, c, c + b - a) for a, b, c in chain if b - a >= LEAST_WORDS]
+    for chain in chained(common_runs(left, right, alignments(left, right))):
+        starts, ends, others = np.array(chain).T
+        other_ends = others + ends - starts
+        lost = SHINGLE_WORDS - 1
+        common = np.cumsum(ends - starts - lost)
+        reached = -1
+        for n in range(len(chain)):
+            both = common[n:] - common[n] + ends[n] - starts[n] - lost
+            sizes = ends[n:] - starts[n] + other_ends[n:] - others[n] - 2 * lost
+            alike = (100 * both >= LEAST_SHARED * (sizes - both)) & (ends[n:] - starts[n] >= LEAST_WORDS)
+            last = n + int(np.flatnonzero(alike)[-1]) if alike.any() else -1
+            if last > reached:
+                found.append((int(starts[n]), int(ends[last]), int(others[n]), int(other_ends[last])))
+                reached = last
     return found
 
 
@@ -133,8 +170,7 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     first = first.where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
     met = windows.join(first, "key").where("doc_id > first_id")
-    shifts = F.collect_set(F.col("place") - F.col("first_place")).alias("shifts")  # one for each window of a document at most
-    pairs = stage(met.groupBy("doc_id", "first_id").agg(shifts), "passage-pairs")
+    pairs = stage(met.select("doc_id", "first_id").distinct(), "passage-pairs")
 
     involved = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
     texts = source.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address()).join(involved, "doc_id", "left_semi")
@@ -151,7 +187,7 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             rows = []
             for row in batch.to_pylist():
                 left, right = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["first_words"], "<u4")
-                for start, end, other, other_end in repeated_passages(left, right, np.array(row["shifts"])):
+                for start, end, other, other_end in repeated_passages(left, right):
                     rows.append((row["doc_id"], start, end, row["first_id"], other, other_end, row["row_file"], row["row_index"]))
             columns = np.array(rows, np.int64).reshape(-1, len(names)).T
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], schema=schema)

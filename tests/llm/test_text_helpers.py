@@ -133,6 +133,15 @@ def test_word_hashes_depend_on_the_word_alone():
     assert len(word_hashes.shingles(words.of(0))) == 1
 
 
+def test_passages_go_on_past_inserted_and_deleted_words():
+    words = np.arange(100, 170, dtype=np.uint32)
+    longer = np.insert(words, [24, 47], [1, 2])
+    assert passages.repeated_passages(words, longer) == [(0, 70, 0, 72)]
+    assert passages.repeated_passages(longer, words) == [(0, 72, 0, 70)]
+    tail = np.concatenate([longer, [3, 4, 5], np.arange(5), [6, 7, 8]])  # a short match further on does not spoil the passage
+    assert (0, 72, 0, 70) in passages.repeated_passages(tail, np.concatenate([words, [9] * 9, np.arange(5)]))
+
+
 def test_compact_windows_cover_every_long_subsequence():
     rng = np.random.default_rng(4)
     for size in (1, 7, 40):
