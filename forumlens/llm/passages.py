@@ -1,15 +1,15 @@
 """Passages that repeat across documents, found by compact windows.
 
-Every hash function orders the word shingles of a text.  All subsequences of a certain length or more that have the same
-minimum form one compact window; a Cartesian tree over the hashes lists these windows, about two for each such length.
-Documents that hold a passage in common share its windows' minima, so they meet by hash value without
-comparing positions.  Each document is then compared with the first one that has the value, wherever the two
-share shingles, and what matches is confirmed on the words.
+A hash function orders the word shingles of a text.  All subsequences of a certain length or more that have the same
+minimum form one compact window.  Texts that hold a passage in common share its windows' minima, so minima that occur in one
+text only rule out most words.  What is left gets keys that stand for 50 words each.  Each document is
+then compared with the first one that has the key, wherever the two share shingles, and what matches is confirmed on the words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,54 +18,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
-from forumlens.llm.repeat_filter import with_repeat_flag
+from forumlens.llm.repeat_filter import repeat_lookup
 from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
 LEAST_WORDS, LEAST_SHARED = 50, 75
-#: Hash functions: an exact repeat meets under each one, a version at the similarity limit under one of them 98 times in 100.
-SEEDS = np.random.default_rng(97).integers(1, 1 << 63, 3, dtype=np.uint64)
+#: A version within that limit keeps this many words in a row somewhere, which the sieve seeks by shingles of its own size.
+KEPT_WORDS, SIEVE_WORDS = 22, 12
+#: Hash functions: the first one sieves, each of the others gives keys of edited versions.
+SEEDS = np.random.default_rng(97).integers(1, 1 << 63, 6, dtype=np.uint64)
 #: Edited words that a passage may hold in a row.
 GAP = 10
 
 
+def lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of every ``size`` values in a row."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def turns(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return changed
+
+
 def compact_windows(hashes: np.ndarray, shortest: int) -> list[int]:
     """Positions of the minima of all compact windows of at least ``shortest`` hashes.
 
-    The Cartesian tree is walked from the top; equal minima split a range together.
+    The minimum of a longer subsequence is that of some ``shortest`` hashes in it, so these are enough.
     """
-    found, ranges = [], [(0, len(hashes))]
-    while ranges:
-        start, stop = ranges.pop()
-        if stop - start < shortest:
-            continue
-        part = hashes[start:stop]
-        at = start + int(part.argmin())
-        found.append(at)
-        ranges.append((start, at))
-        if stop - at - 1 >= shortest:
-            same = at + 1 + np.flatnonzero(hashes[at + 1 : stop] == hashes[at])
-            edges = [at, *same.tolist(), stop]
-            ranges += [(a + 1, b) for a, b in zip(edges, edges[1:]) if b - a > shortest]
-    return found
+    if len(hashes) < shortest:
+        return []
+    starts = np.flatnonzero(turns(lowest(hashes, shortest)))
+    return np.unique(starts + hashes[starts[:, None] + np.arange(shortest)].argmin(1)).tolist()
 
 
-def window_keys(texts: list[str]) -> dict:
-    """Each text's window minima under all functions, and the word position of each."""
+def window_minima(texts: list[str]) -> dict:
+    """The different minima of each text's compact windows of ``KEPT_WORDS`` words or more."""
     words = hash_words(texts)
-    keys, places = [], []
+    minima = []
     for n in range(len(texts)):
-        runs = shingles(words.of(n))
-        own_keys, own_places = [], []
-        if len(runs) >= LEAST_WORDS - SHINGLE_WORDS + 1:
-            for seed in SEEDS:
-                hashed = mix(runs ^ seed)
-                at = np.array(compact_windows(hashed, LEAST_WORDS - SHINGLE_WORDS + 1), np.int64)
-                own_keys.append(hashed[at].view(np.int64))
-                own_places.append(at)
-        keys.append(np.concatenate(own_keys) if own_keys else [])
-        places.append(np.concatenate(own_places) if own_places else [])
-    return {"keys": keys, "places": places}
+        hashed = mix(shingles(words.of(n), SIEVE_WORDS) ^ SEEDS[0])
+        minima.append(np.unique(hashed[compact_windows(hashed, KEPT_WORDS - SIEVE_WORDS + 1)]).view(np.int64))
+    return {"minima": minima}
+
+
+def passage_keys(words: np.ndarray, maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Keys that stand for a whole passage each.
+
+    Only where other texts may hold ``KEPT_WORDS`` of the words are there keys: one for every ``LEAST_WORDS`` words in a row,
+    which exact repeats share, and one under each hash function for the minima of both halves of such a window, which edited
+    versions share.  A line that many texts hold has no key of its own, so it does not lead to texts with nothing else in common.
+    """
+    none = np.zeros(0, np.int64)
+    runs = shingles(words)
+    size = min(LEAST_WORDS - SHINGLE_WORDS + 1, len(runs))
+    if size < LEAST_WORDS - SHINGLE_WORDS + 1 - GAP:
+        return none
+    sieve = lowest(mix(shingles(words, SIEVE_WORDS) ^ SEEDS[0]), KEPT_WORDS - SIEVE_WORDS + 1)
+    values, which = np.unique(sieve, return_inverse=True)
+    met = np.concatenate([[0], np.cumsum(maybe_repeated(values.view(np.int64))[which])])
+    inner = size + SHINGLE_WORDS - KEPT_WORDS
+    held = met[inner:] - met[:-inner]
+    if not held.any():
+        return none
+    keys = []
+    if len(words) >= LEAST_WORDS:
+        keys.append(shingles(words, LEAST_WORDS)[held == inner])
+    half = size // 2
+    for seed in SEEDS[1:]:
+        low = lowest(mix(runs ^ seed), half)
+        left, right = low[: len(held)], low[size - half :]
+        at = np.flatnonzero(turns(left, right, held > 0) & (held > 0))
+        keys.append(mix(left[at] * np.uint64(0x9E3779B97F4A7C15) + right[at]))
+    return np.unique(np.concatenate(keys)).view(np.int64)
+
+
+def window_keys(texts: list[str], maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> dict:
+    words = hash_words(texts)
+    return {"keys": [passage_keys(words.of(n), maybe_repeated) for n in range(len(texts))]}
 
 
 def short_hashes(texts: list[str]) -> dict:
@@ -155,20 +192,18 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     Returns ``doc_id``, ``start_word`` and ``end_word`` (excluded) of the repeat; ``first_id``, ``first_start`` and ``first_end`` of the
     passage that it repeats; and the address of the row.  Edited versions count if they share three
-    quarters of their five-word shingles.  Null texts and ids have no repeats; rows that share an id are
+    quarters of their five-word shingles.  Words that a repeat of a smaller ``first_id`` covers are not reported again.  Null texts and ids have no repeats; rows that share an id are
     not compared with one another.
     """
     let_workers_import(docs.sparkSession)
     source = addressable(docs, "passages")
     known = source.where(F.col(id_col).isNotNull())
-    fields = "keys array<bigint>, places array<int>"
-    found = stage(map_texts(known, lambda: window_keys, fields, id_col=id_col, text_col=text_col), "windows")
-    windows = found.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("window"))
-    windows = windows.select("doc_id", F.col("window.keys").alias("key"), F.col("window.places").alias("place"))
-    windows = with_repeat_flag(windows, found.select(F.explode("keys").alias("key")), "asked").where("asked").drop("asked")
-    windows = stage(windows, "repeated-windows")
-    first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
+    columns = {"id_col": id_col, "text_col": text_col}
+    minima = stage(map_texts(known, lambda: window_minima, "minima array<bigint>", **columns), "window-minima")
+    lookup = repeat_lookup(minima.select(F.explode("minima").alias("key")))
+    found = stage(map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), "keys array<bigint>", **columns), "passage-keys")
+    windows = found.select("doc_id", F.explode("keys").alias("key"))
+    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")).where("first_id < last").drop("last")
     met = windows.join(first, "key").where("doc_id > first_id")
     pairs = stage(met.select("doc_id", "first_id").distinct(), "passage-pairs")
 
@@ -177,18 +212,27 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     keep = [(name, F.col(name)) for name in ("row_file", "row_index")]
     words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep), "passage-words")
     others = words.select(F.col("doc_id").alias("first_id"), F.col("words").alias("first_words"))
-    joined = pairs.join(words, "doc_id").join(others, "first_id")
+    joined = pairs.join(others, "first_id").join(words, "doc_id")
+    row = ["doc_id", "row_file", "row_index"]
+    joined = joined.repartition(*row).sortWithinPartitions(*row, "first_id")
 
     names = ["doc_id", "start_word", "end_word", "first_id", "first_start", "first_end", "row_file", "row_index"]
     schema = pa.schema([(name, pa.int64()) for name in names])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, covered = None, np.zeros(0, bool)
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                left, right = np.frombuffer(row["words"], "<u4"), np.frombuffer(row["first_words"], "<u4")
-                for start, end, other, other_end in repeated_passages(left, right):
-                    rows.append((row["doc_id"], start, end, row["first_id"], other, other_end, row["row_file"], row["row_index"]))
+                left = np.frombuffer(row["words"], "<u4")
+                if at != (row["row_file"], row["row_index"]):
+                    at, covered = (row["row_file"], row["row_index"]), np.zeros(len(left), bool)
+                if covered.all():
+                    continue
+                for start, end, other, other_end in repeated_passages(left, np.frombuffer(row["first_words"], "<u4")):
+                    if not covered[start:end].all():
+                        covered[start:end] = True
+                        rows.append((row["doc_id"], start, end, row["first_id"], other, other_end, row["row_file"], row["row_index"]))
             columns = np.array(rows, np.int64).reshape(-1, len(names)).T
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], schema=schema)
 

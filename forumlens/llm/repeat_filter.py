@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -61,20 +61,30 @@ def repeated_filter(keys: DataFrame, bits: int) -> np.ndarray:
     return packed.ravel()
 
 
-def with_repeat_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: false only where the row's ``key`` occurs once in ``keys``.
+def repeat_lookup(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks that tells which 64-bit keys may occur twice or more in the column ``key``.
 
-    Beyond about 17 million keys the filter lets more and more single keys through; the flag is then less
-    useful and never wrong.
+    It is false only for keys that occur once.  Beyond about 17 million keys the filter lets more and more single
+    keys through; the answer is then less useful and never wrong.
     """
     wanted = keys.count() * BITS_PER_ROW
     bits = min(MOST_BITS, max(LEAST_BITS, 1 << (wanted - 1).bit_length() if wanted else 0))
-    repeated = rows.sparkSession.sparkContext.broadcast(repeated_filter(keys, bits))
+    repeated = keys.sparkSession.sparkContext.broadcast(repeated_filter(keys, bits))
+
+    def maybe_repeated(values: np.ndarray) -> np.ndarray:
+        places = filter_positions(values, bits)
+        found = repeated.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
+        return found.all(axis=1)
+
+    return maybe_repeated
+
+
+def with_repeat_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: false only where the row's ``key`` occurs once in ``keys``."""
+    lookup = repeat_lookup(keys)
 
     @F.pandas_udf("boolean")
     def maybe_repeated(key: pd.Series) -> pd.Series:
-        places = filter_positions(key.to_numpy(), bits)
-        found = repeated.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
-        return pd.Series(found.all(axis=1))
+        return pd.Series(lookup(key.to_numpy()))
 
     return rows.withColumn(name, maybe_repeated("key"))

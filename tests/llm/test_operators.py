@@ -103,6 +103,14 @@ def test_repeated_passages(docs, nothing):
     assert passages.cut_repeats(nothing).count() == 0
 
 
+def test_passages_made_of_frequent_lines(spark):
+    lines = [prose(20 + n, 30) for n in range(12)]
+    rows = [(n, " ".join(prose(100 + n, 40) + lines[n % 12] + prose(200 + n, 40))) for n in range(60)]
+    rows += [(100 + n, " ".join(prose(300 + n, 40) + lines[n % 6] + lines[n % 6 + 6])) for n in range(12)]
+    found = {(r.doc_id, r.start_word, r.end_word, r.first_id) for r in passages.find_repeats(table(spark, rows)).collect()}
+    assert found == {(106 + n, 40, 100, 100 + n) for n in range(6)}
+
+
 def test_packing(docs, nothing, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, capacity=64).collect()
