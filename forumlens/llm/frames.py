@@ -91,6 +91,12 @@ def map_texts(
     return frame.mapInArrow(run, schema)
 
 
+def row_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """A record batch from tuples of values, which may be none."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, which cuts its lineage."""
     spark = frame.sparkSession

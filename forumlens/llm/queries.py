@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.llm import (
     byte_network,
     exact_dedup,
+    filter_audit,
     language_id,
     licences,
     merge_replay,
@@ -98,3 +99,8 @@ def run_merge_encoding(spark: SparkSession, folder: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoded = merge_replay.encode_texts(read_documents(spark, folder), ranks, SPLIT_PATTERN)
     return merge_replay.id_digest(merge_replay.decode_ids(encoded, ranks))
+
+
+def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in every order, per language."""
+    return filter_audit.audit_filters(read_documents(spark, folder), read_labels(spark, folder))
