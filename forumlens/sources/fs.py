@@ -18,3 +18,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _resolve(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, hpath = _resolve(spark, path)
+    fs.delete(hpath, True)
