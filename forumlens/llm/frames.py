@@ -97,10 +97,15 @@ def row_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
 
 
+#: Folders that ``stage`` has made in this process; who takes some from the list may remove them.
+STAGED: list[str] = []
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, which cuts its lineage."""
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
+    STAGED.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

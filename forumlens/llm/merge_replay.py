@@ -8,6 +8,7 @@ one updates only the pairs of its two neighbours.
 from __future__ import annotations
 
 import base64
+import hashlib
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -130,25 +131,25 @@ def apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (index - np.maximum.accumulate(np.where(linked, 0, index))) % 2 == 0
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def merge_replay(path: str) -> MergeReplay:
+    """The merges of a rank file, which a worker keeps."""
+    return MergeReplay(read_ranks(path))
+
+
 def replay_encoder(path: str, pattern: str) -> ChunkEncoder:
-    """The encoder of a rank file, kept for the life of the worker."""
+    """An encoder for one task; what it remembers of the texts goes with it."""
     import regex
 
-    split = regex.compile(pattern)
-    replay = MergeReplay(read_ranks(path))
-    ids: dict[str, bytes] = {}
+    split, replay = regex.compile(pattern), merge_replay(path)
 
     def encode(chunks: list[str]) -> list[bytes]:
         pieces = [split.findall(chunk) for chunk in chunks]
-        distinct = set().union(*pieces)
-        if len(ids) > REMEMBERED // 2:
-            ids.clear()
-        words = [word for word in distinct if word not in ids]
-        ids.update(zip(words, replay.encode([word.encode() for word in words])))
+        distinct = list(set().union(*pieces))
+        ids = dict(zip(distinct, replay.encode([word.encode() for word in distinct])))
         return [b"".join(map(ids.__getitem__, found)) for found in pieces]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, REMEMBERED // 2)
 
 
 def encode_texts(docs: DataFrame, ranks: str, pattern: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,20 +177,27 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def id_digest(encoded: DataFrame) -> DataFrame:
-    """Per document the number of ids, the SHA-256 of the decimal ids joined by commas, and that of the decoded bytes."""
+def round_trips(docs: DataFrame, ranks: str, pattern: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every document as ``encode_texts`` does and decode it again, keeping digests only.
+
+    Returns ``doc_id, n_tokens``, the SHA-256 of the decimal ids joined by commas and that of the decoded bytes.  Ids and
+    decoded texts never leave the task that made them.
+    """
+
+    def make():
+        encoder, tokens, names = replay_encoder(ranks, pattern), token_table(ranks), decimal_names()
+
+        def compute(texts: list[str]) -> dict:
+            found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+            return {
+                "n_tokens": [len(ids) for ids in found],
+                "ids_sha256": [hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest() for ids in found],
+                "decoded_sha256": [hashlib.sha256(b"".join(map(tokens.__getitem__, ids))).hexdigest() for ids in found],
+            }
 
-    @F.pandas_udf("string")
-    def listed(ids):
-        names = decimal_names()
-        return ids.map(lambda value: ",".join(map(names.__getitem__, np.frombuffer(value, "<u4").tolist())))
+        return compute
 
-    return encoded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2(listed("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return map_texts(docs, make, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", id_col=id_col, text_col=text_col)
 
 
 @lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
-from forumlens.llm.repeat_filter import repeat_lookup
+from forumlens.llm.repeat_filter import repeat_lookup, with_repeat_flag
 from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
@@ -203,6 +203,8 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     lookup = repeat_lookup(minima.select(F.explode("minima").alias("key")))
     found = stage(map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), "keys array<bigint>", **columns), "passage-keys")
     windows = found.select("doc_id", F.explode("keys").alias("key"))
+    # Most keys occur once; those that the filter rules out are not shuffled.
+    windows = with_repeat_flag(windows, windows, "again", hashes=1).where("again").drop("again")
     first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")).where("first_id < last").drop("last")
     met = windows.join(first, "key").where("doc_id > first_id")
     pairs = stage(met.select("doc_id", "first_id").distinct(), "passage-pairs")

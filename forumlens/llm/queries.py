@@ -96,9 +96,7 @@ def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_merge_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again, as digests."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = merge_replay.encode_texts(read_documents(spark, folder), ranks, SPLIT_PATTERN)
-    return merge_replay.id_digest(merge_replay.decode_ids(encoded, ranks))
+    return merge_replay.round_trips(read_documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
 
 
 def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:

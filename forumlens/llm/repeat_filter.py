@@ -17,13 +17,13 @@ BITS_PER_ROW, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 28
 SEGMENTS = 64
 
 
-def filter_positions(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Two filter positions for each 64-bit key, as rows."""
+def filter_positions(keys: np.ndarray, bits: int, hashes: int = 2) -> np.ndarray:
+    """One or two filter positions for each 64-bit key, as rows."""
     values = keys.astype(np.int64).view(np.uint64)
-    return (np.stack([values, mix(values)], axis=1) % np.uint64(bits)).astype(np.int64)
+    return (np.stack([values, mix(values)][:hashes], axis=1) % np.uint64(bits)).astype(np.int64)
 
 
-def repeated_filter(keys: DataFrame, bits: int) -> np.ndarray:
+def repeated_filter(keys: DataFrame, bits: int, hashes: int = 2) -> np.ndarray:
     """The Bloom filter of 64-bit keys (the column ``key``) met twice or more, as packed bits.
 
     Tasks send the positions that they meet, each twice at most, to the task that holds the segment;
@@ -35,7 +35,7 @@ def repeated_filter(keys: DataFrame, bits: int) -> np.ndarray:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            places, times = np.unique(filter_positions(batch.column("key").to_numpy(), bits), return_counts=True)
+            places, times = np.unique(filter_positions(batch.column("key").to_numpy(), bits, hashes), return_counts=True)
             for name, chosen in (("once", times == 1), ("often", times > 1)):
                 own = places[chosen]
                 edges = np.searchsorted(own, np.arange(SEGMENTS + 1) * span)
@@ -61,27 +61,28 @@ def repeated_filter(keys: DataFrame, bits: int) -> np.ndarray:
     return packed.ravel()
 
 
-def repeat_lookup(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def repeat_lookup(keys: DataFrame, hashes: int = 2) -> Callable[[np.ndarray], np.ndarray]:
     """A function for tasks that tells which 64-bit keys may occur twice or more in the column ``key``.
 
     It is false only for keys that occur once.  Beyond about 17 million keys the filter lets more and more single
-    keys through; the answer is then less useful and never wrong.
+    keys through; the answer is then less useful and never wrong.  One of the two ``hashes`` halves what is shuffled to build
+    the filter, and serves better where there are many keys.
     """
     wanted = keys.count() * BITS_PER_ROW
     bits = min(MOST_BITS, max(LEAST_BITS, 1 << (wanted - 1).bit_length() if wanted else 0))
-    repeated = keys.sparkSession.sparkContext.broadcast(repeated_filter(keys, bits))
+    repeated = keys.sparkSession.sparkContext.broadcast(repeated_filter(keys, bits, hashes))
 
     def maybe_repeated(values: np.ndarray) -> np.ndarray:
-        places = filter_positions(values, bits)
+        places = filter_positions(values, bits, hashes)
         found = repeated.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
         return found.all(axis=1)
 
     return maybe_repeated
 
 
-def with_repeat_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def with_repeat_flag(rows: DataFrame, keys: DataFrame, name: str, hashes: int = 2) -> DataFrame:
     """Add the boolean ``name``: false only where the row's ``key`` occurs once in ``keys``."""
-    lookup = repeat_lookup(keys)
+    lookup = repeat_lookup(keys, hashes)
 
     @F.pandas_udf("boolean")
     def maybe_repeated(key: pd.Series) -> pd.Series:

@@ -1,12 +1,13 @@
-"""Token ids of whole texts, encoding each distinct stretch between spaces once per worker.
+"""Token ids of whole texts.
 
-The supported tokenizers never join characters across a space that stands between two
-other characters, so a text's ids are the ids of its stretches in a row.  Where white space runs
-together, the run stays inside one stretch.
+Byte-level tokenizers encode a text in one go.  For others, each distinct stretch between spaces is encoded once per
+task: they never join characters across a space that stands between two other characters, so a text's ids are the ids of
+its stretches in a row.  Where white space runs together, the run stays inside one stretch.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
@@ -19,7 +20,9 @@ from itertools import islice
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: A word with marks behind it, which tokenizers split there.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]++)([^\w\s]++)")
-#: Distinct stretches that a worker remembers, in two generations, and their mean length at most: stretches of
+#: How byte-level tokenizers split texts.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Distinct stretches that a task remembers, in two generations, and their mean length at most: stretches of
 #: text without spaces may be long.
 REMEMBERED, MEAN_LENGTH = 500_000, 16
 
@@ -100,9 +103,50 @@ class ChunkEncoder:
         return [b"".join(known[chunk] for chunk in islice(parts, len(p))) for p in pieces]
 
 
+class WholeTextEncoder:
+    """Encodes texts with a byte-level tokenizer's merges, without any memory of words."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+
+        self._encode = tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        return [id_bytes(self._encode(text)) for text in texts]
+
+
+def byte_names() -> dict[str, int]:
+    """The bytes by the characters that stand for them in the vocabularies of byte-level tokenizers.
+
+    Visible Latin-1 characters stand for themselves and the other bytes, in order, for the characters from 256 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+
+
+def merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Token bytes to id of a tokenizer file whose merges follow the order of ids and which alters no text, else None."""
+    model, split = definition["model"], definition["pre_tokenizer"] or {}
+    plain = (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True)
+    if not plain or definition["normalizer"] or model["type"] != "BPE" or model.get("end_of_word_suffix"):
+        return None
+    merged = ["".join(merge) if isinstance(merge, list) else merge.replace(" ", "", 1) for merge in model["merges"]]
+    order = [model["vocab"][token] for token in merged]
+    if order != sorted(order):
+        return None
+    names = byte_names()
+    return {bytes(names[c] for c in token): model["vocab"][token] for token in [*names, *merged]}
+
+
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> ChunkEncoder:
-    """The encoder of a tokenizer file of the tokenizers library, kept for the life of the worker."""
+def _load(path: str) -> tuple[WholeTextEncoder | None, Callable[[list[str]], list[bytes]] | None]:
+    """What a worker keeps of a tokenizer file; it doesn't grow with the texts."""
+    with open(path, encoding="utf-8") as file:
+        ranks = merge_ranks(json.load(file))
+    if ranks:
+        return WholeTextEncoder(ranks), None
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -113,7 +157,16 @@ def library_encoder(path: str) -> ChunkEncoder:
         found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [id_bytes(item.ids) for item in found]
 
-    return ChunkEncoder(encode)
+    return None, encode
+
+
+def library_encoder(path: str) -> WholeTextEncoder | ChunkEncoder:
+    """An encoder for one task that gives the ids of a tokenizer file of the tokenizers library.
+
+    Workers outlive their tasks, so the memory of words belongs to the encoder and goes with it.
+    """
+    whole, encode = _load(path)
+    return whole or ChunkEncoder(encode)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
