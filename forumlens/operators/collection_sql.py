@@ -5,6 +5,7 @@ from forumlens.operators.items_sql import ITEMS_SELECT, sql_lower
 from forumlens.sources.polls_sql import (
     BOARD_LISTING_THREADS_SQL,
     BOARD_THREAD_POSTS_SQL,
+    COMMUNITY_LISTING_IDS_SQL,
     SUBMISSION_PAGE_COMMENTS_SQL,
     SUBMISSION_PAGE_POSTS_SQL,
 )
@@ -25,6 +26,16 @@ REFRESH_TARGETS_SQL = f"""WITH {_SNAPSHOTS}
 SELECT community, fetched_at, thread_number, false AS is_dead FROM t
 UNION ALL SELECT community, fetched_at, thread_number, true FROM dead"""
 
+FETCH_TASKS_SQL = f"""WITH targets AS ({REFRESH_TARGETS_SQL}),
+pages AS (
+  SELECT community, timezone('UTC', fetched_at) AS fetched_at, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.data') END AS d
+  FROM raw_polls WHERE feed = 'community_listing')
+SELECT community, fetched_at, 'board_thread' AS task_feed, CAST(thread_number AS VARCHAR) AS resource_id,
+       CASE WHEN is_dead THEN 'vanished' ELSE 'listed' END AS reason FROM targets
+UNION SELECT community, fetched_at, 'submission_page', post_id, 'listed' FROM ({COMMUNITY_LISTING_IDS_SQL})
+UNION SELECT community, fetched_at, 'community_listing', json_extract_string(d, '$.after'), 'next_page' FROM pages
+WHERE json_type(d) = 'OBJECT' AND json_extract_string(d, '$.after') <> ''"""
+
 INGEST_BOARD_POLLS_SQL = f"""
 WITH p AS ({BOARD_THREAD_POSTS_SQL}),
 v AS (SELECT *, row_number() OVER (PARTITION BY board_name, post_number, created_at ORDER BY fetched_at, data) AS r

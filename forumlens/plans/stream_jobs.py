@@ -10,7 +10,7 @@ from forumlens.plans.common import side, stored
 from forumlens.session import scratch_path, use_utc
 from forumlens.sources.fs import path_exists
 from forumlens.sources.tables import table_path
-from forumlens.streaming import dead_threads, ingest, scoring
+from forumlens.streaming import dead_threads, fetch_tasks, ingest, scoring
 
 
 def run_stream_ingest_polls(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +36,17 @@ def run_stream_dead_threads(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], dead_threads.OUTPUT_SCHEMA)
 
 
+def run_stream_fetch_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """What to fetch next after every listing poll of the data folder, which is in no particular order."""
+    use_utc(spark)
+    base = scratch_path(spark, "stream-fetch-tasks")
+    query = fetch_tasks.stream_fetch_tasks(
+        spark, table_path(root, "raw_polls"), f"{base}/tasks", f"{base}/checkpoint", trigger="once", max_files_per_trigger=None
+    )
+    query.awaitTermination()
+    return fetch_tasks.read_fetch_tasks(spark, f"{base}/tasks")
+
+
 def run_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_path(spark, "stream-scoring")

@@ -20,7 +20,8 @@ FEED_SUBMISSION_PAGE = "submission_page"
 _LISTING_PAGES = "array<struct<threads: array<struct<no: bigint>>>>"
 _THREAD = "struct<posts: array<string>>"
 _POST_FIELDS = "struct<no: bigint, time: double>"
-_COMMUNITY_LISTING = "struct<data: struct<after: string, children: array<struct<data: struct<id: string>>>>>"
+LISTING_CHILDREN = "array<struct<data: struct<id: string>>>"
+_COMMUNITY_LISTING = f"struct<data: struct<after: string, children: {LISTING_CHILDREN}>>"
 _PAGE_ELEMENT = "struct<data: struct<children: array<struct<kind: string, data: string>>>>"
 _SUBMISSION_FIELDS = "struct<author: string, title: string, created_utc: double>"
 _COMMENT_FIELDS = "struct<id: string, created_utc: double>"
@@ -76,10 +77,15 @@ def board_thread_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+def community_listing(payload) -> "F.Column":
+    """``after`` and ``children`` of a community listing payload; null where it has no data object."""
+    return F.from_json(payload, _COMMUNITY_LISTING).getField("data")
+
+
 def community_listing_ids(raw: DataFrame) -> DataFrame:
     """Submission ids and the next-page cursor from community listing polls."""
     rows = _feed(raw, FEED_COMMUNITY_LISTING).select(
-        "community", "fetched_at", F.from_json("payload", _COMMUNITY_LISTING).getField("data").alias("d")
+        "community", "fetched_at", community_listing(F.col("payload")).alias("d")
     ).filter(F.col("d").isNotNull())
     children = rows.select(
         "community", "fetched_at", F.col("d.after").alias("next_after"), F.explode("d.children").alias("c")
