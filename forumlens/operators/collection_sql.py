@@ -100,6 +100,27 @@ SELECT item_id, CASE WHEN {" OR ".join(f"{a} IS NOT NULL" for a in _ATTRS)}
                      THEN struct_pack({", ".join(f"{a} := {a}" for a in _ATTRS)}) END AS toxicity_scores
 FROM v"""
 
+SCORE_FROM_RESPONSES_SQL = f"""WITH {_PENDING.replace("substr(text, 1, 20000)", "text")},
+f AS ({FLATTEN_SCORE_RESPONSES_SQL}),
+r AS (SELECT p.item_id, min(length(regexp_replace(p.text, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'))) < 3 AS short, any_value(f.toxicity_scores) AS s
+      FROM pending p JOIN f ON f.item_id = p.item_id GROUP BY p.item_id)
+SELECT item_id, CASE WHEN short THEN 'skipped' WHEN s IS NULL THEN 'failed' ELSE 'scored' END AS status,
+       CASE WHEN NOT short THEN s END AS toxicity_scores
+FROM r"""
+
+# A version's top-level fields in the order of their keys.
+_FIELDS = "list_sort(list_transform(json_keys(data), lambda k: k || '=' || coalesce(CAST(json_extract(data, '$.\"' || k || '\"') AS VARCHAR), '')))"
+
+FIRST_COLLECTION_SQL = f"""
+WITH v AS (
+  SELECT 'board_post' AS kind, board_name AS community, created_at, board_name AS k1, CAST(post_number AS VARCHAR) AS k2, data, fetched_at FROM ({BOARD_THREAD_POSTS_SQL})
+  WHERE thread_number IS NOT NULL
+  UNION ALL SELECT 'submission', subreddit, created_at, subreddit, post_id, data, fetched_at FROM ({SUBMISSION_PAGE_POSTS_SQL})
+  UNION ALL SELECT 'comment', subreddit, created_at, post_id, comment_id, data, fetched_at FROM ({SUBMISSION_PAGE_COMMENTS_SQL})),
+k AS (SELECT kind, arg_min(community, fetched_at) AS community, created_at, count(DISTINCT {_FIELDS}) AS versions FROM v
+      WHERE k1 IS NOT NULL AND k2 IS NOT NULL AND created_at IS NOT NULL GROUP BY kind, k1, k2, created_at)
+SELECT kind, community, CAST(created_at AS DATE) AS day, count(*) AS n_rows, count(*) FILTER (versions > 1) AS n_edited FROM k GROUP BY ALL"""
+
 CAPPED_SAMPLE_SQL = f"""
 WITH i AS ({ITEMS_SELECT}),
 r AS (SELECT item_id, kind, created_at, row_number() OVER (PARTITION BY kind ORDER BY md5(item_id), item_id) AS rn FROM i)

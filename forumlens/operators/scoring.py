@@ -23,6 +23,7 @@ from forumlens.functions.scores import has_scores, scores_from_response
 from forumlens.functions.text import strip_blanks, truncate
 from forumlens.schemas import SCORE_ATTRIBUTES, SCORES
 from forumlens.session import scratch_path
+from forumlens.sources.fs import path_exists
 
 MAX_SCORING_CHARS = 20_000
 MIN_SCORING_CHARS = 3
@@ -175,8 +176,12 @@ def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log
     The items are scored in slices of about ``slice_items``, and each slice is logged before the next begins: a run
     that stops midway has lost one slice at most, and the next run goes on from the log.
     """
-    base = scratch_path(spark, "scoring")
     pending = pending_scoring(items, score_log, max_chars=None)
+    return _log_in_slices(spark, pending, log_path, lambda waiting: score_pending(waiting, scorer_factory), slice_items)
+
+
+def _log_in_slices(spark: SparkSession, pending: DataFrame, log_path: str, score: Callable[[DataFrame], DataFrame], slice_items: int) -> DataFrame:
+    base = scratch_path(spark, "scoring")
     slices = max(1, math.ceil(pending.count() / slice_items))
     sliced = pending.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int"))
     sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{base}/pending")
@@ -184,11 +189,47 @@ def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log
     for n in range(slices):
         # Written before it is logged, so that the scorer runs once per item.
         done = f"{base}/results/slice={n}"
-        score_pending(waiting.filter(F.col("slice") == F.lit(n)).drop("slice"), scorer_factory).write.parquet(done)
+        score(waiting.filter(F.col("slice") == F.lit(n)).drop("slice")).write.parquet(done)
         spark.read.schema(schemas.SCORE_LOG).parquet(done).write.mode("append").parquet(log_path)
     return spark.read.schema(schemas.SCORE_LOG).parquet(f"{base}/results").select(*schemas.SCORE_LOG.fieldNames())
 
 
+def score_from_responses(pending: DataFrame) -> DataFrame:
+    """``(item_id, status, toxicity_scores)`` of pending items that come with the ``payload`` of a stored classifier reply.
+
+    A text under 3 characters is ``skipped``, as ``score_pending`` does; a reply without scores makes its item ``failed``.
+    """
+    scored = pending.withColumn("found", scores_from_response(F.col("payload")))
+    short = F.length(strip_blanks(F.col("text"))) < MIN_SCORING_CHARS
+    status = F.when(short, STATUS_SKIPPED).when(F.col("found").isNotNull(), STATUS_SCORED).otherwise(STATUS_FAILED)
+    return scored.select("item_id", status.alias("status"), F.when(~short, F.col("found")).alias("toxicity_scores"))
+
+
+def run_response_scoring(spark: SparkSession, items: DataFrame, responses: DataFrame, log_path: str, baseline_log: DataFrame | None = None,
+                         slice_items: int = SLICE_ITEMS) -> DataFrame:
+    """Score pending items from classifier replies fetched earlier and append the results to the log at ``log_path``.
+
+    Items without a reply stay pending and give no row.  The log is what tells the next run how far this one came: each slice is
+    appended before the next is scored, and a slice that was cut off midway is taken up again without the items that it has
+    logged.  So after a complete run, another one returns the ``failed`` items only.  ``baseline_log`` holds results logged elsewhere.
+    Of several replies to one item, the smallest payload counts.
+    """
+    log = scan_or_empty_log(spark, log_path)
+    if baseline_log is not None:
+        log = log.unionByName(baseline_log)
+    # One row per item, so that copies of a stored row are scored once; null replies come after others.
+    replies = responses.groupBy("item_id").agg(F.min("payload").alias("payload"))
+    waiting = pending_scoring(items, log, max_chars=None).groupBy("item_id").agg(F.min("text").alias("text"))
+    return _log_in_slices(spark, waiting.join(replies, "item_id"), log_path, score_from_responses, slice_items)
+
+
+def scan_or_empty_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The score log at ``log_path``, empty where nothing has been logged yet."""
+    if path_exists(spark, log_path):
+        return spark.read.schema(schemas.SCORE_LOG).parquet(log_path)
+    return spark.createDataFrame([], schemas.SCORE_LOG)
+
+
 class MarkerWordScorer:
     """A deterministic stand-in scorer for tests and demonstrations; it is not a toxicity model.
 

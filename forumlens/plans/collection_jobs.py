@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens import schemas
-from forumlens.operators import ingest, scoring, snapshots
+from forumlens.operators import collection, ingest, scoring, snapshots
 from forumlens.operators.items import unify_items
 from forumlens.operators.sample import capped_sample
 from forumlens.plans.common import items, round_doubles, side, stored
@@ -80,6 +80,18 @@ def run_score_pending_items(spark: SparkSession, root: str) -> DataFrame:
     return scoring.run_scoring(spark, items(spark, root), side(spark, root, "score_log"), log_path, scoring.marker_word_scorer)
 
 
+def run_score_from_stored_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Score pending items from the data folder's stored classifier replies, log the results for this run, and return them."""
+    log_path = f"{scratch_path(spark, 'response-log')}/score_log"
+    responses = side(spark, root, "classifier_responses")
+    return scoring.run_response_scoring(spark, items(spark, root), responses, log_path, side(spark, root, "score_log"))
+
+
+def run_first_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Create the stored tables of this run from the data folder's polls alone, and report what their days hold."""
+    return collection.run_first_collection(spark, _raw(spark, root), scratch_path(spark, "first-collection"))
+
+
 def run_merge_scores(spark: SparkSession, root: str) -> DataFrame:
     return scoring.merge_scores(items(spark, root), side(spark, root, "score_log"))
 

@@ -59,10 +59,15 @@ def listing_snapshots(raw: DataFrame) -> DataFrame:
     return _feed(raw, FEED_BOARD_LISTING).select("community", "fetched_at").distinct()
 
 
+def thread_posts(payload) -> "F.Column":
+    """The post objects of a thread payload as JSON texts; null where it is no thread."""
+    return F.from_json(payload, _THREAD).getField("posts")
+
+
 def board_thread_posts(raw: DataFrame) -> DataFrame:
     """One row per raw thread poll and post element, before any deduplication."""
     rows = _feed(raw, FEED_BOARD_THREAD).select(
-        "community", "resource_id", "fetched_at", F.from_json("payload", _THREAD).getField("posts").alias("posts")
+        "community", "resource_id", "fetched_at", thread_posts(F.col("payload")).alias("posts")
     )
     posts = rows.select(
         "community", "resource_id", "fetched_at", F.explode("posts").alias("data")
@@ -96,12 +101,15 @@ def community_listing_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def page_children(payload, element: int) -> "F.Column":
+    """The children of one element of a submission page; null where the page lacks it."""
+    return F.from_json(F.get(F.from_json(payload, "array<string>"), element), _PAGE_ELEMENT)["data"]["children"]
+
+
 def _page_children(raw: DataFrame, element: int) -> DataFrame:
-    arr = F.from_json("payload", "array<string>")
-    rows = _feed(raw, FEED_SUBMISSION_PAGE).select(
-        "community", "resource_id", "fetched_at", F.from_json(F.get(arr, element), _PAGE_ELEMENT).alias("el")
+    return _feed(raw, FEED_SUBMISSION_PAGE).select(
+        "community", "resource_id", "fetched_at", page_children(F.col("payload"), element).alias("children")
     )
-    return rows.select("community", "resource_id", "fetched_at", F.col("el.data.children").alias("children"))
 
 
 def submission_page_posts(raw: DataFrame) -> DataFrame:
