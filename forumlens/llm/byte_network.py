@@ -143,10 +143,10 @@ def train(texts: list[bytes], labels: np.ndarray, *, epochs: int = 6, per_text:
     return net
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, label: str, per_label: int, longest: int, id_col: str, text_col: str) -> Network | None:
-    """Train on about ``per_label`` labelled documents of each label, ``longest`` characters of each at most."""
+def learn_quality(docs: DataFrame, labels: DataFrame, label: str, per_label: int, id_col: str, text_col: str) -> Network | None:
+    """Train on the whole texts of about ``per_label`` labelled documents of each label."""
     known = sample_by_label(labels.groupBy("doc_id").agg(F.min(label).alias("label")), "label", "doc_id", per_label)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.substring(text_col, 1, longest).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(known), "doc_id").select("text", "label").collect()
     truth = np.array([row["label"] for row in rows], float)
     if len(set(truth.tolist())) < 2:
@@ -160,7 +160,6 @@ def score_quality(
     *,
     label: str = "quality",
     per_label: int = 1500,
-    longest: int = 20_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -171,7 +170,7 @@ def score_quality(
     than two label values in the sample there is nothing to learn and every score is 0.5.
     """
     usable = labels.where(f"doc_id is not null and {label} is not null")
-    net = learn_quality(docs, usable, label, per_label, longest, id_col, text_col)
+    net = learn_quality(docs, usable, label, per_label, id_col, text_col)
 
     def compute(texts: list[str]) -> dict:
         return {"score": score_texts([text.encode() for text in texts], net) if net else [0.5] * len(texts)}

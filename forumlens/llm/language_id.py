@@ -7,7 +7,6 @@ language then labels the words, so that mixed texts fall into spans.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,7 +39,7 @@ def lower_letters() -> np.ndarray:
     """For each code point its lower-case letter, or 0 where it is no letter."""
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     table = np.zeros(sys.maxunicode + 1, np.uint32)
-    for letter in re.findall(r"[^\W\d_]", everything):
+    for letter in filter(str.isalpha, everything):
         small = letter.lower()
         table[ord(letter)] = ord(small) if len(small) == 1 else ord(letter)
     return table

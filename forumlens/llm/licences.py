@@ -24,18 +24,22 @@ MORE_PHRASES = {
     "eclipse public license": "epl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
-    "cc by": "cc-by",
+    "cc by license": "cc-by",
+    "cc by licence": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
     "creative commons zero": "cc0",
 }
+#: A version makes "cc by" the name of a licence.
+MORE_PHRASES |= {f"cc by {version}": "cc-by" for version in ("1 0", "2 0", "2 5", "3 0", "4 0")}
 #: Phrases that put a text under a licence; a name beside them is surer.
 NOTICES = ("licensed under", "released under", "distributed under", "under the terms of")
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"spdx-license-identifier\s*:[ \t]*([^\n]*)", re.IGNORECASE)
-EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: A bracket or a word that starts with a letter or digit and ends without a full stop.
+EXPRESSION_TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 BINDING = {"with": 3, "and": 2, "or": 1}
 #: Starts of licence ids, and their labels; the longest start that fits counts.
 ID_LABELS = {
@@ -51,6 +55,25 @@ FOLD = bytes(
 )
 
 
+def leading_expression(text: str) -> tuple[str, list[str]]:
+    """The licence expression that a text starts with, and its tokens; a comment's end or other words may follow it."""
+    tokens, at, depth, operand_next = [], 0, 0, True
+    while found := EXPRESSION_TOKEN.match(text, at):
+        token = found[1]
+        joins = token.lower() in BINDING
+        if token == "(":
+            fits, depth = operand_next, depth + 1
+        elif token == ")":
+            fits, depth = not operand_next and depth > 0, depth - 1
+        else:
+            fits, operand_next = joins != operand_next, joins
+        if not fits:
+            break
+        tokens.append(token)
+        at = found.end()
+    return text[:at].strip(), tokens
+
+
 def postfix(tokens: list[str]) -> list[str] | None:
     """Shunting-yard: an expression's tokens in postfix order, or None if it is malformed."""
     out, waiting, operand_next = [], [], True
@@ -94,7 +117,7 @@ def licence_label(name: str) -> str:
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """The labels that an expression names, and whether permissive licences can meet it; None if malformed."""
-    order = postfix(EXPRESSION_TOKEN.findall(expression))
+    order = postfix(leading_expression(expression)[1])
     if order is None:
         return None
     values: list[tuple[set[str], bool]] = []
@@ -142,7 +165,7 @@ def scan_text(text: str) -> dict:
     if TAG in phrases:
         for expression in TAG_LINE.findall(text):
             value = evaluate(expression)
-            expressions.append({"expression": expression.strip(), "permissive": value and value[1]})
+            expressions.append({"expression": leading_expression(expression)[0], "permissive": value and value[1]})
             labels |= value[0] if value else set()
     base_labels = {label for _, label in base}
     labels |= base_labels

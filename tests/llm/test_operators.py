@@ -153,3 +153,13 @@ def test_per_text_operators_take_odd_rows(spark, docs, nothing):
         assert byte_network.score_quality(rows, labels).where(F.col("score").between(0, 1)).count() == count
     found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, model).collect()}
     assert found[7] == found[8] == "und" and found[3] == "en"
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    # The texts differ only after their first 24,000 characters.
+    opening = " ".join(prose(50, 4400))
+    assert len(opening) > 20_000
+    rows = [(n, f"{opening} {' '.join(prose(n, 200)) if n % 2 else '#$% 00 ' * 2000}") for n in range(40)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(30)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in byte_network.score_quality(table(spark, rows), labels).collect()}
+    assert min(scores[n] for n in range(31, 40, 2)) > 0.5 > max(scores[n] for n in range(30, 40, 2))

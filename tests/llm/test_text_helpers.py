@@ -80,7 +80,11 @@ def test_only_longer_documents_are_cut():
         ("(MIT OR Apache-2.0) AND LGPL-3.0+", ({"mit", "apache", "lgpl"}, False)),
         ("MIT OR", None),
         ("(MIT", None),
-        ("MIT Apache-2.0", None),
+        ("MIT -->", ({"mit"}, True)),
+        ("MIT - see LICENSE", ({"mit"}, True)),
+        ("Apache-2.0. All rights", ({"apache"}, True)),
+        ("MIT see the file", ({"mit"}, True)),
+        ("-->", None),
     ],
 )
 def test_licence_expressions(expression, value):
@@ -96,6 +100,17 @@ def test_licence_phrases_stand_in_consecutive_words():
     assert tagged["labels"] == "isc,mit" and tagged["expressions"][0]["permissive"] is True
 
 
+def test_licence_names_in_prose_and_comments():
+    assert licences.scan_text("please cc by mail")["labels"] == ""
+    assert licences.scan_text("under CC BY 4.0, see below")["labels"] == "cc-by"
+    found = licences.scan_text("<!-- SPDX-License-Identifier: MIT -->")
+    assert found["labels"] == "mit" and found["expressions"] == [{"expression": "MIT", "permissive": True}]
+
+
+def test_numeric_signs_are_no_letters():
+    assert not any(language_id.lower_letters()[ord(sign)] for sign in "²½①Ⅷ9_") and language_id.lower_letters()[ord("É")] == ord("é")
+
+
 def test_rule_statistics_equal_a_plain_count():
     for text in [*ODD_TEXTS, *random_texts(200, "ab \n#!"), "a b c d e f g h i " * 3]:
         words = text.encode().split()
