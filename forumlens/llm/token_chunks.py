@@ -1,7 +1,7 @@
 """Token ids of whole texts.
 
-Byte-level tokenizers encode a text in one go.  For others, each distinct stretch between spaces is encoded once per
-task: they never join characters across a space that stands between two other characters, so a text's ids are the ids of
+Byte-level tokenizers and lower-casing word tokenizers encode a text in one go.  For others, each distinct stretch between spaces is
+encoded once per task: they never join characters across a space that stands between two other characters, so a text's ids are the ids of
 its stretches in a row.  Where white space runs together, the run stays inside one stretch.
 """
 
@@ -11,6 +11,7 @@ import json
 import os
 import re
 import sys
+import unicodedata
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -116,6 +117,36 @@ class WholeTextEncoder:
         return [id_bytes(self._encode(text)) for text in texts]
 
 
+class WordEncoder:
+    """Encodes texts with the merges of a tokenizer that lower-cases words and marks their ends.
+
+    Words go to the merges with a space behind each, which stands for the end mark.  Texts with characters that this
+    Python's Unicode tables lack are left to ``fallback``, since libraries disagree on what such characters are.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str, fallback: Callable[[list[str]], list[bytes]]):
+        import regex
+        import tiktoken
+
+        self._words = regex.compile(pattern).findall
+        self._encode = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._fallback = fallback
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        return [self._encode_known(text) if all_assigned(text) else self._fallback([text])[0] for text in texts]
+
+    def _encode_known(self, text: str) -> bytes:
+        # Python alone has a small sigma of its own for word ends.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return id_bytes(self._encode(" ".join([*self._words(text), ""])))
+
+
+def all_assigned(text: str) -> bool:
+    """Whether Unicode defines every character of the text."""
+    return text.isascii() or all(unicodedata.category(character) != "Cn" for character in set(text))
+
+
 def byte_names() -> dict[str, int]:
     """The bytes by the characters that stand for them in the vocabularies of byte-level tokenizers.
 
@@ -140,12 +171,35 @@ def merge_ranks(definition: dict) -> dict[bytes, int] | None:
     return {bytes(names[c] for c in token): model["vocab"][token] for token in [*names, *merged]}
 
 
+def word_ranks(definition: dict) -> tuple[dict[bytes, int], str] | None:
+    """Token bytes to id, with a space for the end mark, and the pattern of words; None unless the file is of that kind."""
+    model, normalizer, split = (definition[part] or {} for part in ("model", "normalizer", "pre_tokenizer"))
+    changes = [(step["type"], step.get("content")) for step in normalizer.get("normalizers", [])]
+    steps = split.get("pretokenizers", [])
+    if changes != [("NFC", None), ("Replace", " "), ("Lowercase", None)] or [step["type"] for step in steps] != ["Split", "ByteLevel"]:
+        return None
+    words, to_bytes = steps
+    # Matches are the words, and what lies between them is dropped.
+    kept = (words["behavior"], words["invert"], to_bytes["add_prefix_space"], to_bytes["use_regex"]) == ("Removed", True, False, False)
+    mark, names = model.get("end_of_word_suffix"), byte_names()
+    merged = ["".join(merge) if isinstance(merge, list) else merge.replace(" ", "", 1) for merge in model["merges"]]
+    order = [model["vocab"][token] for token in [name + (mark or "") for name in names] + merged]
+    first_merge = len(names)
+    if not kept or not mark or max(order[:first_merge]) > min(order[first_merge:]) or order[first_merge:] != sorted(order[first_merge:]):
+        return None
+    ranks = {}
+    for token in [*names, *(name + mark for name in names), *merged]:
+        body = token.removesuffix(mark)
+        ranks[bytes(names[c] for c in body) + b" " * (body != token)] = model["vocab"][token]
+    return ranks, words["pattern"]["Regex"]
+
+
 @lru_cache(maxsize=2)
-def _load(path: str) -> tuple[WholeTextEncoder | None, Callable[[list[str]], list[bytes]] | None]:
+def _load(path: str) -> tuple[WholeTextEncoder | WordEncoder | None, Callable[[list[str]], list[bytes]] | None]:
     """What a worker keeps of a tokenizer file; it doesn't grow with the texts."""
     with open(path, encoding="utf-8") as file:
-        ranks = merge_ranks(json.load(file))
-    if ranks:
+        definition = json.load(file)
+    if ranks := merge_ranks(definition):
         return WholeTextEncoder(ranks), None
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -157,10 +211,11 @@ def _load(path: str) -> tuple[WholeTextEncoder | None, Callable[[list[str]], lis
         found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [id_bytes(item.ids) for item in found]
 
-    return None, encode
+    words = word_ranks(definition)
+    return WordEncoder(*words, encode) if words else None, encode
 
 
-def library_encoder(path: str) -> WholeTextEncoder | ChunkEncoder:
+def library_encoder(path: str) -> WholeTextEncoder | WordEncoder | ChunkEncoder:
     """An encoder for one task that gives the ids of a tokenizer file of the tokenizers library.
 
     Workers outlive their tasks, so the memory of words belongs to the encoder and goes with it.

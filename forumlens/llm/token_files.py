@@ -40,7 +40,7 @@ def write_token_files(
     """Encode every document, append ``end_id`` and write the files below ``folder`` in ascending id order.
 
     ``folder`` is a path or URI that all executors reach, and must be new.  ``id_bytes`` is
-    2 for vocabularies of up to 65,536 ids, else 4.  Rows with a null id come first, and
+    2 for vocabularies of up to 65,536 ids, else 4; an id that does not fit is an error.  Rows with a null id come first, and
     rows that share an id are ordered by their text's hash; a null or empty text is its end id alone.
 
     Returns the manifest, one row per file in order: ``part, file, folder, id_bytes, documents,
@@ -66,6 +66,8 @@ def write_token_files(
                     ids.append(part.column("doc_id").fill_null(0).to_numpy())
                     for found in encoder.encode([text or "" for text in part.column("text").to_pylist()]):
                         tokens = np.frombuffer(found + end, "<u4")
+                        if tokens.max() >> 8 * id_bytes:
+                            raise ValueError(f"token id {tokens.max()} needs more than {id_bytes} bytes")
                         sizes.append(len(tokens))
                         out.write(tokens.astype(kind).tobytes())
         offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype("<i8")

@@ -38,6 +38,16 @@ def test_chunked_ids_equal_those_of_whole_texts(name):
     assert library_encoder(tokenizer_file(name)).encode(texts) == expected
 
 
+def test_word_ids_equal_those_of_the_library_for_characters_of_all_scripts():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    # Made-up words around each character, newly defined and undefined ones too.
+    texts = [f"a{chr(code)}b {chr(code)}'S 1" for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert library_encoder(path).encode(texts) == expected
+
+
 def test_merge_replay_equals_tiktoken():
     import tiktoken
 
