@@ -177,10 +177,11 @@ def run_scoring(spark: SparkSession, items: DataFrame, score_log: DataFrame, log
     that stops midway has lost one slice at most, and the next run goes on from the log.
     """
     pending = pending_scoring(items, score_log, max_chars=None)
-    return _log_in_slices(spark, pending, log_path, lambda waiting: score_pending(waiting, scorer_factory), slice_items)
+    return log_in_slices(spark, pending, log_path, lambda waiting: score_pending(waiting, scorer_factory), slice_items)
 
 
-def _log_in_slices(spark: SparkSession, pending: DataFrame, log_path: str, score: Callable[[DataFrame], DataFrame], slice_items: int) -> DataFrame:
+def log_in_slices(spark: SparkSession, pending: DataFrame, log_path: str, score: Callable[[DataFrame], DataFrame], slice_items: int) -> DataFrame:
+    """Score ``pending`` in slices of about ``slice_items`` and append each to the log before the next begins; returns all results."""
     base = scratch_path(spark, "scoring")
     slices = max(1, math.ceil(pending.count() / slice_items))
     sliced = pending.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int"))
@@ -220,7 +221,7 @@ def run_response_scoring(spark: SparkSession, items: DataFrame, responses: DataF
     # One row per item, so that copies of a stored row are scored once; null replies come after others.
     replies = responses.groupBy("item_id").agg(F.min("payload").alias("payload"))
     waiting = pending_scoring(items, log, max_chars=None).groupBy("item_id").agg(F.min("text").alias("text"))
-    return _log_in_slices(spark, waiting.join(replies, "item_id"), log_path, score_from_responses, slice_items)
+    return log_in_slices(spark, waiting.join(replies, "item_id"), log_path, score_from_responses, slice_items)
 
 
 def scan_or_empty_log(spark: SparkSession, log_path: str) -> DataFrame:

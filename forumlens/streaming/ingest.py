@@ -20,6 +20,7 @@ after a restart changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,13 @@ from pyspark.sql import types as T
 
 from forumlens import schemas
 from forumlens.operators.ingest import append_new, first_versions, stored_rows
-from forumlens.session import scratch_path
+from forumlens.session import staged
 from forumlens.sources.fs import path_exists
 from forumlens.sources.polls import board_thread_posts, submission_page_comments, submission_page_posts
-from forumlens.sources.tables import TABLE_NAMES, StoredTables, append_rows, earlier_versions_path, scan_first_versions, table_path
+from forumlens.sources.tables import TABLE_NAMES, StoredTables, append_rows, earlier_versions_path, scan_first_versions, table_path, utc_day
 from forumlens.streaming.sources import read_parquet_stream, start_trigger
 
+
 def _versions(batch: DataFrame, kind: str) -> DataFrame:
     key = list(schemas.TABLE_KEYS[kind])
     if kind == schemas.KIND_BOARD_POST:
@@ -46,17 +48,26 @@ def _versions(batch: DataFrame, kind: str) -> DataFrame:
     return first_versions(rows, key, carry)
 
 
+def rows_of_same_days(table: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored rows created on the days of ``versions``: the only ones that can have the same keys.
+
+    A table laid out by day is read on those days alone; others skip row groups outside the days' range.
+    """
+    days = sorted(row[0] for row in versions.select(utc_day(F.col("created_at"))).distinct().collect())  # those of one micro-batch
+    if not days:
+        return table.where("false")
+    created = F.col("created_at")
+    table = table.where((created >= F.lit(days[0]).cast("timestamp")) & (created < F.lit(days[-1] + timedelta(days=1)).cast("timestamp")))
+    return table.where(F.col("day").isin(days)) if "day" in table.columns else table
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, kind: str, target: str, baseline: DataFrame | None) -> None:
     """Merge one micro-batch's versions of ``kind`` into the target table at ``target``."""
     key = list(schemas.TABLE_KEYS[kind])
     fetched = T.StructField("fetched_at", T.TimestampType())
-    versions = _versions(batch, kind)
+    versions = staged(stored_rows(_versions(batch, kind), kind, fetch_time=True), f"stream-{kind}")
     if baseline is not None:
-        versions = append_new(baseline, versions, key)
-    versions = stored_rows(versions, kind, fetch_time=True)
-    staged = scratch_path(spark, f"stream-{kind}")
-    versions.write.parquet(staged)
-    versions = spark.read.schema(versions.schema).parquet(staged)
+        versions = staged(append_new(rows_of_same_days(baseline, versions), versions, key), f"stream-new-{kind}")
     if not path_exists(spark, target):
         append_rows(spark, versions, target)
         return

@@ -2,41 +2,47 @@
 
 The three stored tables are read as file streams and unified; each micro-batch
 is scored exactly like the batch job, against the score log as it stands, and
-its results are appended to the log before the batch commits.  A restart
-resumes from the checkpoint; the anti join against the log keeps a replayed
+its results are appended to the log slice by slice before the batch commits.  A
+restart resumes from the checkpoint; the anti join against the log keeps a replayed
 batch from logging an item twice.  Items that failed are left for a batch rerun.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.operators.items import unify_items
-from forumlens.operators.scoring import ScorerFactory, pending_scoring, score_pending
-from forumlens.session import scratch_path
-from forumlens.sources.fs import path_exists
+from forumlens.operators.scoring import (
+    SLICE_ITEMS,
+    STATUS_SKIPPED,
+    ScorerFactory,
+    log_in_slices,
+    pending_scoring,
+    scan_or_empty_log,
+    score_pending,
+)
 from forumlens.sources.tables import TABLE_NAMES, table_path
 from forumlens.streaming.sources import read_parquet_stream, start_trigger
 
 
-def _log(spark: SparkSession, log_path: str, baseline_log: DataFrame | None) -> DataFrame:
-    parts = []
-    if baseline_log is not None:
-        parts.append(baseline_log)
-    if path_exists(spark, log_path):
-        parts.append(spark.read.schema(schemas.SCORE_LOG).parquet(log_path))
-    if not parts:
-        return spark.createDataFrame([], schemas.SCORE_LOG)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _done(spark: SparkSession, log_path: str, baseline_log: DataFrame | None) -> DataFrame:
+    """``item_id`` and ``status`` of what is not to be scored again.
+
+    Whatever the stream's own log holds is done, failures too: a replayed batch must not log them again.
+    """
+    own = scan_or_empty_log(spark, log_path).select("item_id", F.lit(STATUS_SKIPPED).alias("status"))
+    return own if baseline_log is None else own.unionByName(baseline_log.select("item_id", "status"))
 
 
 def stream_scoring(spark: SparkSession, tables_root: str, log_path: str, checkpoint: str, scorer_factory: ScorerFactory,
-                   baseline_log: DataFrame | None = None, trigger: str = "5 minutes", max_files_per_trigger: int | None = 1):
-    """Start the scoring stream over the stored tables under ``tables_root``; results go to ``log_path``."""
+                   baseline_log: DataFrame | None = None, trigger: str = "5 minutes", max_files_per_trigger: int | None = 1,
+                   slice_items: int = SLICE_ITEMS):
+    """Start the scoring stream over the stored tables under ``tables_root``; results go to ``log_path``.
+
+    A file may hold any number of rows, so a micro-batch is scored and logged in slices of about ``slice_items``.
+    """
     streams = [
         read_parquet_stream(spark, table_path(tables_root, TABLE_NAMES[k]), schemas.TABLE_SCHEMAS[k], max_files_per_trigger)
         for k in schemas.KINDS
@@ -44,16 +50,9 @@ def stream_scoring(spark: SparkSession, tables_root: str, log_path: str, checkpo
     items = unify_items(*streams)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("item_id")
-        log = _log(spark, log_path, baseline_log).join(ids, "item_id", "left_semi")
-        if path_exists(spark, log_path):
-            # Whatever this log holds is done, failures too: a replayed batch must not log them again.
-            logged = spark.read.schema(schemas.SCORE_LOG).parquet(log_path).select("item_id")
-            batch = batch.join(logged, "item_id", "left_anti")
-        pending = pending_scoring(batch, log, max_chars=None)
-        staged = scratch_path(spark, f"stream-scoring-{batch_id}")
-        score_pending(pending, scorer_factory).write.parquet(staged)
-        spark.read.schema(schemas.SCORE_LOG).parquet(staged).write.mode("append").parquet(log_path)
+        done = _done(spark, log_path, baseline_log).join(batch.select("item_id"), "item_id", "left_semi")
+        pending = pending_scoring(batch, done, max_chars=None)
+        log_in_slices(spark, pending, log_path, lambda waiting: score_pending(waiting, scorer_factory), slice_items)
 
     writer = items.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start_trigger(writer, trigger).start()

@@ -134,11 +134,22 @@ def test_scoring_stream_scores_each_item_once(spark, scratch):
     log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
     q = stream_scoring.stream_scoring(spark, root, log, ckpt, scoring.marker_word_scorer, trigger="once")
     q.awaitTermination()
-    board(spark, rows[3:]).write.parquet(os.path.join(root, "board_posts.parquet", "part2"))
-    q = stream_scoring.stream_scoring(spark, root, log, ckpt, scoring.marker_word_scorer, trigger="once")
+    board(spark, rows[3:]).coalesce(1).write.parquet(os.path.join(root, "board_posts.parquet", "part2"))
+    q = stream_scoring.stream_scoring(spark, root, log, ckpt, scoring.marker_word_scorer, trigger="once", slice_items=1)
     q.awaitTermination()
     logged = spark.read.schema(schemas.SCORE_LOG).parquet(log)
     assert logged.count() == 6 and logged.select("item_id").distinct().count() == 6
     items = unify_items(board(spark, rows), empty(spark, schemas.SUBMISSIONS), empty(spark, schemas.COMMENTS))
     assert scoring.pending_scoring(items, logged).count() == 0
     assert logged.filter(F.col("status") != "scored").count() == 0
+
+
+def test_baseline_is_read_on_the_days_of_the_batch_only(spark, scratch):
+    stored = [{"thread": 1, "post": n, "at": f"2025-11-0{n} {hour}", "com": "text"} for n in (1, 2, 3, 4) for hour in ("00:00:00", "23:59:59")]
+    batch = board(spark, [{"thread": 1, "post": n, "at": f"2025-11-0{n} 12:00:00", "com": "text"} for n in (2, 4)])
+    flat = board(spark, stored)
+    found = stream_ingest.rows_of_same_days(flat, batch)
+    assert sorted(row.post_number for row in found.collect()) == [2, 2, 3, 3, 4, 4]
+    by_day = stream_ingest.rows_of_same_days(flat.withColumn("day", F.to_date("created_at")), batch)
+    assert sorted(row.post_number for row in by_day.collect()) == [2, 2, 4, 4]
+    assert stream_ingest.rows_of_same_days(flat, batch.where("false")).count() == 0
