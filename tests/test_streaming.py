@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.operators import ingest, scoring, snapshots
+from forumlens.operators.collection_sql import STREAM_INGEST_POLLS_SQL
 from forumlens.operators.items import unify_items
+from forumlens.plans import collection_jobs, stream_jobs
 from forumlens.sources.tables import StoredTables, scan_first_versions, table_path
 from forumlens.streaming import dead_threads, ingest as stream_ingest, scoring as stream_scoring
 from tests.builders import board, empty, raw
+from tests.oracle import assert_same
 
 
 def thread(posts):
@@ -153,3 +156,15 @@ def test_baseline_is_read_on_the_days_of_the_batch_only(spark, scratch):
     by_day = stream_ingest.rows_of_same_days(flat.withColumn("day", F.to_date("created_at")), batch)
     assert sorted(row.post_number for row in by_day.collect()) == [2, 2, 4, 4]
     assert stream_ingest.rows_of_same_days(flat, batch.where("false")).count() == 0
+
+
+def test_ingest_stream_stores_the_rows_that_sql_finds(spark, sf0001):
+    assert_same(stream_jobs.run_stream_ingest_polls(spark, sf0001), STREAM_INGEST_POLLS_SQL, sf0001)
+
+
+def test_scoring_stream_gives_the_results_of_the_batch_job(spark, sf0001):
+    streamed, batch = (
+        sorted(str(row) for row in run(spark, sf0001).select("item_id", "status", "toxicity_scores").collect())
+        for run in (stream_jobs.run_stream_scoring, collection_jobs.run_score_pending_items)
+    )
+    assert streamed == batch and streamed
