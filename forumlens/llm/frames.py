@@ -61,12 +61,13 @@ def map_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: Sequence[tuple[str, Column]] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, the kept columns, and what the text function returns.
 
     ``make`` runs once per task and returns a function from a list of texts (null
-    counts as empty) to columns named as in ``fields``, a DDL string.  Only the id, the text and
-    ``keep`` are read, so other columns of ``docs`` may have any name.
+    counts as empty) to columns named as in ``fields``, a DDL string.  It gets about ``slice_bytes`` of text at a time.  Only
+    the id, the text and ``keep`` are read, so other columns of ``docs`` may have any name.
     """
     let_workers_import(docs.sparkSession)
     frame = docs.select(
@@ -82,7 +83,7 @@ def map_texts(
         compute = make()
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, budget=slice_bytes):
                 out = compute([text or "" for text in part.column("text").to_pylist()])
                 arrays = [part.column(field.name).cast(arrow.field(field.name).type) for field in passed]
                 arrays += [pa.array(out[field.name], arrow.field(field.name).type) for field in made]

@@ -14,11 +14,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
-from forumlens.llm.repeat_filter import repeat_lookup, with_repeat_flag
+from forumlens.llm.repeat_filter import repeat_lookup
 from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
@@ -29,6 +29,8 @@ KEPT_WORDS, SIEVE_WORDS = 22, 12
 SEEDS = np.random.default_rng(97).integers(1, 1 << 63, 6, dtype=np.uint64)
 #: Edited words that a passage may hold in a row.
 GAP = 10
+#: Bytes of text hashed at a time: hashing takes some 60 times as much memory.
+SLICE_BYTES = 1 << 19
 
 
 def lowest(values: np.ndarray, size: int) -> np.ndarray:
@@ -187,6 +189,16 @@ def repeated_passages(left: np.ndarray, right: np.ndarray) -> list[tuple[int, in
     return found
 
 
+def first_holders(windows: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with every ``first_id``, the smallest id that has one of its keys too, where that is another one.
+
+    The keys take more room than anything else here, so they are shuffled once and never written besides.
+    """
+    by_id = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = windows.select("doc_id", F.first("doc_id").over(by_id).alias("first_id"))
+    return met.where("doc_id > first_id").distinct()
+
+
 def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of 50 words or more that an earlier document (one with a smaller id) holds too.
 
@@ -198,21 +210,16 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     let_workers_import(docs.sparkSession)
     source = addressable(docs, "passages")
     known = source.where(F.col(id_col).isNotNull())
-    columns = {"id_col": id_col, "text_col": text_col}
+    columns = {"id_col": id_col, "text_col": text_col, "slice_bytes": SLICE_BYTES}
     minima = stage(map_texts(known, lambda: window_minima, "minima array<bigint>", **columns), "window-minima")
     lookup = repeat_lookup(minima.select(F.explode("minima").alias("key")))
-    found = stage(map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), "keys array<bigint>", **columns), "passage-keys")
-    windows = found.select("doc_id", F.explode("keys").alias("key"))
-    # Most keys occur once; those that the filter rules out are not shuffled.
-    windows = with_repeat_flag(windows, windows, "again", hashes=1).where("again").drop("again")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")).where("first_id < last").drop("last")
-    met = windows.join(first, "key").where("doc_id > first_id")
-    pairs = stage(met.select("doc_id", "first_id").distinct(), "passage-pairs")
+    found = map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), "keys array<bigint>", **columns)
+    pairs = stage(first_holders(found.select("doc_id", F.explode("keys").alias("key"))), "passage-pairs")
 
     involved = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
     texts = source.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address()).join(involved, "doc_id", "left_semi")
     keep = [(name, F.col(name)) for name in ("row_file", "row_index")]
-    words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep), "passage-words")
+    words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep, slice_bytes=SLICE_BYTES), "passage-words")
     others = words.select(F.col("doc_id").alias("first_id"), F.col("words").alias("first_words"))
     joined = pairs.join(others, "first_id").join(words, "doc_id")
     row = ["doc_id", "row_file", "row_index"]

@@ -23,6 +23,19 @@ def filter_positions(keys: np.ndarray, bits: int, hashes: int = 2) -> np.ndarray
     return (np.stack([values, mix(values)][:hashes], axis=1) % np.uint64(bits)).astype(np.int64)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], least: int = 1 << 19) -> Iterator[np.ndarray]:
+    """The column ``key`` of many batches at a time, so that each segment gets few and long lists of positions."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch.column("key").to_numpy())
+        count += batch.num_rows
+        if count >= least:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held)
+
+
 def repeated_filter(keys: DataFrame, bits: int, hashes: int = 2) -> np.ndarray:
     """The Bloom filter of 64-bit keys (the column ``key``) met twice or more, as packed bits.
 
@@ -32,10 +45,8 @@ def repeated_filter(keys: DataFrame, bits: int, hashes: int = 2) -> np.ndarray:
     span = bits // SEGMENTS
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            places, times = np.unique(filter_positions(batch.column("key").to_numpy(), bits, hashes), return_counts=True)
+        for values in gathered(batches):
+            places, times = np.unique(filter_positions(values, bits, hashes), return_counts=True)
             for name, chosen in (("once", times == 1), ("often", times > 1)):
                 own = places[chosen]
                 edges = np.searchsorted(own, np.arange(SEGMENTS + 1) * span)

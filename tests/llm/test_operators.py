@@ -163,3 +163,11 @@ def test_quality_is_learned_from_whole_texts(spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(30)], "doc_id bigint, quality int")
     scores = {r.doc_id: r.score for r in byte_network.score_quality(table(spark, rows), labels).collect()}
     assert min(scores[n] for n in range(31, 40, 2)) > 0.5 > max(scores[n] for n in range(30, 40, 2))
+
+
+def test_passage_keys_are_shuffled_once(spark):
+    windows = spark.createDataFrame([(3, 7), (5, 7), (9, 7), (5, 8), (9, 8), (4, 1), (9, 2)], "doc_id bigint, key bigint")
+    pairs = passages.first_holders(windows)
+    assert sorted(map(tuple, pairs.collect())) == [(5, 3), (9, 3), (9, 5)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("hashpartitioning(key") == 1
