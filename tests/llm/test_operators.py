@@ -171,3 +171,10 @@ def test_passage_keys_are_shuffled_once(spark):
     assert sorted(map(tuple, pairs.collect())) == [(5, 3), (9, 3), (9, 5)]
     plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("hashpartitioning(key") == 1
+
+
+def test_threshold_counts_every_good_document(spark):
+    scores = np.random.default_rng(4).random(20_000).round(quality_rules.DECIMALS)
+    frame = spark.createDataFrame([(value,) for value in scores.tolist()], "anomaly double")
+    assert quality_rules.calibrate(frame, 0.002) == np.quantile(scores, 0.998, method="higher")
+    assert quality_rules.calibrate(frame.limit(0), 0.002) == 1.0
