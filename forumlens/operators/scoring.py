@@ -187,11 +187,13 @@ def log_in_slices(spark: SparkSession, pending: DataFrame, log_path: str, score:
     sliced = pending.withColumn("slice", F.pmod(F.xxhash64("item_id"), F.lit(slices)).cast("int"))
     sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{base}/pending")
     waiting = spark.read.schema(sliced.schema).parquet(f"{base}/pending")
+    tasks = spark.sparkContext.defaultParallelism
     for n in range(slices):
         # Written before it is logged, so that the scorer runs once per item.
         done = f"{base}/results/slice={n}"
-        score(waiting.filter(F.col("slice") == F.lit(n)).drop("slice")).write.parquet(done)
-        spark.read.schema(schemas.SCORE_LOG).parquet(done).write.mode("append").parquet(log_path)
+        # A slice lies in one file or a few, so its items are dealt out to all cores first.
+        score(waiting.filter(F.col("slice") == F.lit(n)).drop("slice").repartition(tasks, "item_id")).write.parquet(done)
+        spark.read.schema(schemas.SCORE_LOG).parquet(done).coalesce(1).write.mode("append").parquet(log_path)
     return spark.read.schema(schemas.SCORE_LOG).parquet(f"{base}/results").select(*schemas.SCORE_LOG.fieldNames())
 
 

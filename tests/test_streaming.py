@@ -168,3 +168,15 @@ def test_scoring_stream_gives_the_results_of_the_batch_job(spark, sf0001):
         for run in (stream_jobs.run_stream_scoring, collection_jobs.run_score_pending_items)
     )
     assert streamed == batch and streamed
+
+
+def test_one_slice_is_scored_on_all_cores(spark, scratch):
+    waiting = spark.createDataFrame([(f"item {n}", "board_post", f"text {n}") for n in range(50)], "item_id string, kind string, text string")
+    tasks = []
+
+    def score(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return scoring.score_pending(rows, scoring.marker_word_scorer)
+
+    assert scoring.log_in_slices(spark, waiting, f"{scratch}/log", score, 100).count() == 50
+    assert tasks == [spark.sparkContext.defaultParallelism]
