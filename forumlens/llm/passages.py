@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
-from forumlens.llm.repeat_filter import repeat_lookup
+from forumlens.llm.repeat_filter import repeat_lookup, with_repeat_flag
 from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
@@ -217,28 +217,34 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     pairs = stage(first_holders(found.select("doc_id", F.explode("keys").alias("key"))), "passage-pairs")
 
     involved = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
-    texts = source.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address()).join(involved, "doc_id", "left_semi")
+    texts = known.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address(), F.col(id_col).cast("long").alias("key"))
+    # A filter that holds each of these ids twice keeps most other texts out of the shuffle.
+    ids = involved.select(F.col("doc_id").cast("long").alias("key"))
+    texts = with_repeat_flag(texts, ids.union(ids), "met").where("met").join(involved, "doc_id", "left_semi")
     keep = [(name, F.col(name)) for name in ("row_file", "row_index")]
     words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep, slice_bytes=SLICE_BYTES), "passage-words")
-    others = words.select(F.col("doc_id").alias("first_id"), F.col("words").alias("first_words"))
-    joined = pairs.join(others, "first_id").join(words, "doc_id")
     row = ["doc_id", "row_file", "row_index"]
+    others = words.select(F.col("doc_id").alias("first_id"), "words")
+    compared = pairs.join(words.select(*row), "doc_id").join(others, "first_id")
+    # A text comes once, without a first_id, and then those that it is compared with.
+    own = words.withColumn("first_id", F.lit(None).cast(pairs.schema["first_id"].dataType))
+    joined = own.unionByName(compared)
     joined = joined.repartition(*row).sortWithinPartitions(*row, "first_id")
 
     names = ["doc_id", "start_word", "end_word", "first_id", "first_start", "first_end", "row_file", "row_index"]
     schema = pa.schema([(name, pa.int64()) for name in names])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, covered = None, np.zeros(0, bool)
+        left, covered = np.zeros(0, "<u4"), np.zeros(0, bool)
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                left = np.frombuffer(row["words"], "<u4")
-                if at != (row["row_file"], row["row_index"]):
-                    at, covered = (row["row_file"], row["row_index"]), np.zeros(len(left), bool)
-                if covered.all():
+                words = np.frombuffer(row["words"], "<u4")
+                if row["first_id"] is None:
+                    left, covered = words, np.zeros(len(words), bool)
+                if covered.all() or row["first_id"] is None:
                     continue
-                for start, end, other, other_end in repeated_passages(left, np.frombuffer(row["first_words"], "<u4")):
+                for start, end, other, other_end in repeated_passages(left, words):
                     if not covered[start:end].all():
                         covered[start:end] = True
                         rows.append((row["doc_id"], start, end, row["first_id"], other, other_end, row["row_file"], row["row_index"]))
