@@ -26,6 +26,9 @@ from forumlens.operators.scoring import (
 from forumlens.sources.tables import TABLE_NAMES, table_path
 from forumlens.streaming.sources import read_parquet_stream, start_trigger
 
+#: Bytes of new files that a micro-batch takes from each table.
+BATCH_BYTES = 64 << 20
+
 
 def _done(spark: SparkSession, log_path: str, baseline_log: DataFrame | None) -> DataFrame:
     """``item_id`` and ``status`` of what is not to be scored again.
@@ -37,14 +40,16 @@ def _done(spark: SparkSession, log_path: str, baseline_log: DataFrame | None) ->
 
 
 def stream_scoring(spark: SparkSession, tables_root: str, log_path: str, checkpoint: str, scorer_factory: ScorerFactory,
-                   baseline_log: DataFrame | None = None, trigger: str = "5 minutes", max_files_per_trigger: int | None = 1,
+                   baseline_log: DataFrame | None = None, trigger: str = "5 minutes", max_files_per_trigger: int | None = None,
                    slice_items: int = SLICE_ITEMS):
     """Start the scoring stream over the stored tables under ``tables_root``; results go to ``log_path``.
 
-    A file may hold any number of rows, so a micro-batch is scored and logged in slices of about ``slice_items``.
+    A micro-batch takes about ``BATCH_BYTES`` of new files from each table, so many small files do not make many batches;
+    ``max_files_per_trigger`` bounds it by their number instead.  It is scored and logged in slices of about ``slice_items``.
     """
     streams = [
-        read_parquet_stream(spark, table_path(tables_root, TABLE_NAMES[k]), schemas.TABLE_SCHEMAS[k], max_files_per_trigger)
+        read_parquet_stream(spark, table_path(tables_root, TABLE_NAMES[k]), schemas.TABLE_SCHEMAS[k], max_files_per_trigger,
+                            None if max_files_per_trigger else BATCH_BYTES)
         for k in schemas.KINDS
     ]
     items = unify_items(*streams)

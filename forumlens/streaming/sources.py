@@ -16,11 +16,17 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files under ``path``, in any subfolder (landing zones often nest by date)."""
+def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files under ``path``, in any subfolder (landing zones often nest by date).
+
+    A micro-batch takes so many files, or files of so many bytes (one file at least); one of the two may be given.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return reader.parquet(stream_path(path))
 
 

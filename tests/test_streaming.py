@@ -180,3 +180,15 @@ def test_one_slice_is_scored_on_all_cores(spark, scratch):
 
     assert scoring.log_in_slices(spark, waiting, f"{scratch}/log", score, 100).count() == 50
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_small_files_share_a_scoring_batch(spark, scratch):
+    for n in range(4):
+        rows = [{"thread": 1, "post": n, "at": "2025-11-01 10:00:00", "com": f"a text to score {n}"}]
+        board(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/board_posts.parquet")
+    for name, kind in (("submissions", schemas.KIND_SUBMISSION), ("post_comments", schemas.KIND_COMMENT)):
+        empty(spark, schemas.TABLE_SCHEMAS[kind]).write.parquet(f"{scratch}/{name}.parquet")
+    query = stream_scoring.stream_scoring(spark, scratch, f"{scratch}/log", f"{scratch}/checkpoint", scoring.marker_word_scorer, trigger="once")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/log").count() == 4
+    assert sum(name.isdigit() for name in os.listdir(f"{scratch}/checkpoint/commits")) == 1
