@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forumlens.session import scratch_path
+from forumlens.sources.fs import remove_tree
 
 PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 #: Bytes of text handled at a time inside a task; one longer text is a slice of its own.
@@ -111,6 +113,35 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def briefly_staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A staged table that is removed at the end of the block."""
+    table = stage(frame, purpose)
+    path = STAGED.pop()
+    try:
+        yield table
+    finally:
+        remove_tree(frame.sparkSession, path)
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that start in the block drop their shuffle files as they end, and not at some later garbage collection.
+
+    Frames made in the block should be run once: Spark would repeat the dropped shuffles.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def addressable(docs: DataFrame, purpose: str) -> DataFrame:
     """The same rows as a Parquet scan, whose rows have lasting addresses; other frames are staged first."""
     try:

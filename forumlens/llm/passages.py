@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.frames import address, addressable, let_workers_import, map_texts, stage
+from forumlens.llm.frames import address, addressable, briefly_staged, let_workers_import, map_texts, shuffles_dropped, stage
 from forumlens.llm.repeat_filter import repeat_lookup, with_repeat_flag
-from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, mix, shingles
+from forumlens.llm.word_hashes import SHINGLE_WORDS, hash_words, joined_shingles, mix, shingles
 
 #: Words of the shortest passage that counts, and the percentage of shingles that two versions share.
 LEAST_WORDS, LEAST_SHARED = 50, 75
@@ -27,6 +27,8 @@ LEAST_WORDS, LEAST_SHARED = 50, 75
 KEPT_WORDS, SIEVE_WORDS = 22, 12
 #: Hash functions: the first one sieves, each of the others gives keys of edited versions.
 SEEDS = np.random.default_rng(97).integers(1, 1 << 63, 6, dtype=np.uint64)
+#: Bits that keys do without: the other 48 tell passages apart and take less room in a shuffle.
+SPARED_BITS = np.uint64(16)
 #: Edited words that a passage may hold in a row.
 GAP = 10
 #: Bytes of text hashed at a time: hashing takes some 60 times as much memory.
@@ -71,40 +73,46 @@ def window_minima(texts: list[str]) -> dict:
     return {"minima": minima}
 
 
-def passage_keys(words: np.ndarray, maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Keys that stand for a whole passage each.
+def passage_keys(words: np.ndarray, maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys that stand for a whole passage each, and short hashes of the exact passages behind the first of them.
 
-    Only where other texts may hold ``KEPT_WORDS`` of the words are there keys: one for every ``LEAST_WORDS`` words in a row,
-    which exact repeats share, and one under each hash function for the minima of both halves of such a window, which edited
-    versions share.  A line that many texts hold has no key of its own, so it does not lead to texts with nothing else in common.
+    Only where other texts may hold ``KEPT_WORDS`` of the words are there keys: under each hash function, one for the minima of
+    both halves of ``LEAST_WORDS`` words in a row, which edited versions share.  Neighbouring passages mostly have the same
+    minima.  Under the first function, a key brings along a hash of every whole passage that it stands for, which exact repeats share.
+    A line that many texts hold has no such hash of its own, so it does not lead to texts with nothing else in common.
     """
-    none = np.zeros(0, np.int64)
+    none = np.zeros(0, np.int64), []
     runs = shingles(words)
     size = min(LEAST_WORDS - SHINGLE_WORDS + 1, len(runs))
     if size < LEAST_WORDS - SHINGLE_WORDS + 1 - GAP:
         return none
-    sieve = lowest(mix(shingles(words, SIEVE_WORDS) ^ SEEDS[0]), KEPT_WORDS - SIEVE_WORDS + 1)
+    longer = shingles(words, SIEVE_WORDS)
+    sieve = lowest(mix(longer ^ SEEDS[0]), KEPT_WORDS - SIEVE_WORDS + 1)
     values, which = np.unique(sieve, return_inverse=True)
     met = np.concatenate([[0], np.cumsum(maybe_repeated(values.view(np.int64))[which])])
     inner = size + SHINGLE_WORDS - KEPT_WORDS
     held = met[inner:] - met[:-inner]
     if not held.any():
         return none
-    keys = []
-    if len(words) >= LEAST_WORDS:
-        keys.append(shingles(words, LEAST_WORDS)[held == inner])
     half = size // 2
+    keys, exact = [], []
     for seed in SEEDS[1:]:
         low = lowest(mix(runs ^ seed), half)
         left, right = low[: len(held)], low[size - half :]
         at = np.flatnonzero(turns(left, right, held > 0) & (held > 0))
-        keys.append(mix(left[at] * np.uint64(0x9E3779B97F4A7C15) + right[at]))
-    return np.unique(np.concatenate(keys)).view(np.int64)
+        if not keys and len(words) >= LEAST_WORDS:
+            whole = np.flatnonzero(held == inner)
+            hashes = (joined_shingles(longer, SIEVE_WORDS, LEAST_WORDS)[whole] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            edges = np.searchsorted(whole, [*at.tolist(), len(held)]).tolist()
+            exact = [hashes[start:end] for start, end in zip(edges, edges[1:])]
+        keys.append(mix(left[at] * np.uint64(0x9E3779B97F4A7C15) + right[at]) >> SPARED_BITS)
+    return np.concatenate([keys[0], np.unique(np.concatenate(keys[1:]))]).view(np.int64), exact
 
 
 def window_keys(texts: list[str], maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> dict:
     words = hash_words(texts)
-    return {"keys": [passage_keys(words.of(n), maybe_repeated) for n in range(len(texts))]}
+    keys, exact = zip(*(passage_keys(words.of(n), maybe_repeated) for n in range(len(texts))))
+    return {"keys": keys, "exact": exact}
 
 
 def short_hashes(texts: list[str]) -> dict:
@@ -189,16 +197,27 @@ def repeated_passages(left: np.ndarray, right: np.ndarray) -> list[tuple[int, in
     return found
 
 
-def first_holders(windows: DataFrame) -> DataFrame:
+def first_holders(windows: DataFrame, *more: str) -> DataFrame:
     """Each ``doc_id`` with every ``first_id``, the smallest id that has one of its keys too, where that is another one.
 
-    The keys take more room than anything else here, so they are shuffled once and never written besides.
+    With ``more`` columns, those have to be equal as well.  The keys take more room than anything else here, so they are
+    shuffled once and never written besides.
     """
-    by_id = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_id = Window.partitionBy("key", *more).orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = windows.select("doc_id", F.first("doc_id").over(by_id).alias("first_id"))
     return met.where("doc_id > first_id").distinct()
 
 
+def passage_pairs(found: DataFrame) -> DataFrame:
+    """The ``first_holders`` of all ``keys``, and of all ``exact`` passages behind them.
+
+    The passages travel in the row of their key and get rows of their own only after the shuffle.
+    """
+    by_key = found.select("doc_id", F.inline(F.arrays_zip("keys", "exact")).alias("key", "exact")).repartition("key")
+    passages = F.expr("explode(concat(array(cast(null as int)), coalesce(exact, array())))").alias("exact")
+    return first_holders(by_key.select("doc_id", "key", passages), "exact")
+
+
 def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of 50 words or more that an earlier document (one with a smaller id) holds too.
 
@@ -211,18 +230,20 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     source = addressable(docs, "passages")
     known = source.where(F.col(id_col).isNotNull())
     columns = {"id_col": id_col, "text_col": text_col, "slice_bytes": SLICE_BYTES}
-    minima = stage(map_texts(known, lambda: window_minima, "minima array<bigint>", **columns), "window-minima")
-    lookup = repeat_lookup(minima.select(F.explode("minima").alias("key")))
-    found = map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), "keys array<bigint>", **columns)
-    pairs = stage(first_holders(found.select("doc_id", F.explode("keys").alias("key"))), "passage-pairs")
-
-    involved = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
-    texts = known.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address(), F.col(id_col).cast("long").alias("key"))
-    # A filter that holds each of these ids twice keeps most other texts out of the shuffle.
-    ids = involved.select(F.col("doc_id").cast("long").alias("key"))
-    texts = with_repeat_flag(texts, ids.union(ids), "met").where("met").join(involved, "doc_id", "left_semi")
-    keep = [(name, F.col(name)) for name in ("row_file", "row_index")]
-    words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep, slice_bytes=SLICE_BYTES), "passage-words")
+    with shuffles_dropped(docs.sparkSession):
+        minima = map_texts(known, lambda: window_minima, "minima array<bigint>", **columns)
+        with briefly_staged(minima, "window-minima") as kept:
+            lookup = repeat_lookup(kept.select(F.explode("minima").alias("key")))
+        fields = "keys array<bigint>, exact array<array<int>>"
+        found = map_texts(known, lambda: partial(window_keys, maybe_repeated=lookup), fields, **columns)
+        pairs = stage(passage_pairs(found), "passage-pairs")
+
+        # A filter that holds each of these ids twice lets few other texts through, and those are compared with none.
+        ids = pairs.select("doc_id").union(pairs.select("first_id")).distinct().select(F.col("doc_id").cast("long").alias("key"))
+        texts = known.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *address(), F.col(id_col).cast("long").alias("key"))
+        texts = with_repeat_flag(texts, ids.union(ids), "met").where("met")
+        keep = [(name, F.col(name)) for name in ("row_file", "row_index")]
+        words = stage(map_texts(texts, lambda: short_hashes, "words binary", keep=keep, slice_bytes=SLICE_BYTES), "passage-words")
     row = ["doc_id", "row_file", "row_index"]
     others = words.select(F.col("doc_id").alias("first_id"), "words")
     compared = pairs.join(words.select(*row), "doc_id").join(others, "first_id")

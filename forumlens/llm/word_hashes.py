@@ -70,6 +70,15 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(total)
 
 
+def joined_shingles(parts: np.ndarray, part_size: int, size: int) -> np.ndarray:
+    """A hash for every run of ``size`` words, made from the ``shingles`` of ``part_size`` words that cover it."""
+    count = max(0, len(parts) - size + part_size)
+    total = np.full(count, size, np.uint64)
+    for offset in [*range(0, size - part_size, part_size), size - part_size]:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + parts[offset : offset + count]
+    return mix(total)
+
+
 def shared_share(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
     """Sizes of the intersection and the union of two sorted sets without repeats."""
     if not len(left) or not len(right):

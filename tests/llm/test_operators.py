@@ -173,6 +173,23 @@ def test_passage_keys_are_shuffled_once(spark):
     assert plan.count("hashpartitioning(key") == 1
 
 
+def test_passages_take_fewer_rows_than_words(spark, docs):
+    # Made-up prose, all of which other texts may hold.
+    found = passages.window_keys([" ".join(prose(50, 1000)), ""], lambda values: np.ones(len(values), bool))
+    assert 0 < len(found["keys"][0]) < 1000 and sum(map(len, found["exact"][0])) == 951
+    assert not len(found["keys"][1]) and not len(found["exact"][1])
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    passages.find_repeats(docs)
+    assert not [name for name in os.listdir(root) if "window-minima" in name]
+
+
+def test_exact_passages_meet_behind_a_common_key(spark):
+    rows = [(1, [7, 8], [[5]]), (2, [7], [[6]]), (3, [7], [[6, 5]])]
+    found = spark.createDataFrame(rows, "doc_id bigint, keys array<bigint>, exact array<array<int>>")
+    pairs = passages.passage_pairs(found)
+    assert sorted(map(tuple, pairs.collect())) == [(2, 1), (3, 1), (3, 2)]
+
+
 def test_threshold_counts_every_good_document(spark):
     scores = np.random.default_rng(4).random(20_000).round(quality_rules.DECIMALS)
     frame = spark.createDataFrame([(value,) for value in scores.tolist()], "anomaly double")
