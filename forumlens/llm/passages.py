@@ -66,14 +66,15 @@ def compact_windows(hashes: np.ndarray, shortest: int) -> list[int]:
 def window_minima(texts: list[str]) -> dict:
     """The different minima of each text's compact windows of ``KEPT_WORDS`` words or more."""
     words = hash_words(texts)
+    hashes = mix(shingles(words.hashes, SIEVE_WORDS) ^ SEEDS[0])
     minima = []
-    for n in range(len(texts)):
-        hashed = mix(shingles(words.of(n), SIEVE_WORDS) ^ SEEDS[0])
+    for start, end in zip(words.edges.tolist(), words.edges[1:].tolist()):
+        hashed = hashes[start : max(start, end - SIEVE_WORDS + 1)]
         minima.append(np.unique(hashed[compact_windows(hashed, KEPT_WORDS - SIEVE_WORDS + 1)]).view(np.int64))
     return {"minima": minima}
 
 
-def passage_keys(words: np.ndarray, maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+def window_keys(texts: list[str], maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> dict:
     """Keys that stand for a whole passage each, and short hashes of the exact passages behind the first of them.
 
     Only where other texts may hold ``KEPT_WORDS`` of the words are there keys: under each hash function, one for the minima of
@@ -81,37 +82,43 @@ def passage_keys(words: np.ndarray, maybe_repeated: Callable[[np.ndarray], np.nd
     minima.  Under the first function, a key brings along a hash of every whole passage that it stands for, which exact repeats share.
     A line that many texts hold has no such hash of its own, so it does not lead to texts with nothing else in common.
     """
-    none = np.zeros(0, np.int64), []
-    runs = shingles(words)
-    size = min(LEAST_WORDS - SHINGLE_WORDS + 1, len(runs))
-    if size < LEAST_WORDS - SHINGLE_WORDS + 1 - GAP:
-        return none
-    longer = shingles(words, SIEVE_WORDS)
+    words = hash_words(texts)
+    # All texts are hashed in a row; what reaches over the end of a text is left out below.
+    longer = shingles(words.hashes, SIEVE_WORDS)
+    whole = joined_shingles(longer, SIEVE_WORDS, LEAST_WORDS)
+    runs = shingles(words.hashes)
+    ordered = [mix(runs ^ seed) for seed in SEEDS[1:]]
     sieve = lowest(mix(longer ^ SEEDS[0]), KEPT_WORDS - SIEVE_WORDS + 1)
-    values, which = np.unique(sieve, return_inverse=True)
-    met = np.concatenate([[0], np.cumsum(maybe_repeated(values.view(np.int64))[which])])
-    inner = size + SHINGLE_WORDS - KEPT_WORDS
-    held = met[inner:] - met[:-inner]
-    if not held.any():
-        return none
-    half = size // 2
-    keys, exact = [], []
-    for seed in SEEDS[1:]:
-        low = lowest(mix(runs ^ seed), half)
-        left, right = low[: len(held)], low[size - half :]
-        at = np.flatnonzero(turns(left, right, held > 0) & (held > 0))
-        if not keys and len(words) >= LEAST_WORDS:
-            whole = np.flatnonzero(held == inner)
-            hashes = (joined_shingles(longer, SIEVE_WORDS, LEAST_WORDS)[whole] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            edges = np.searchsorted(whole, [*at.tolist(), len(held)]).tolist()
-            exact = [hashes[start:end] for start, end in zip(edges, edges[1:])]
-        keys.append(mix(left[at] * np.uint64(0x9E3779B97F4A7C15) + right[at]) >> SPARED_BITS)
-    return np.concatenate([keys[0], np.unique(np.concatenate(keys[1:]))]).view(np.int64), exact
+    begins = np.flatnonzero(turns(sieve)) if len(sieve) else np.zeros(0, np.int64)
+    flags = np.repeat(maybe_repeated(sieve[begins].view(np.int64)), np.diff(begins, append=len(sieve)))
+    met = np.concatenate([[0], np.cumsum(flags)])
 
-
-def window_keys(texts: list[str], maybe_repeated: Callable[[np.ndarray], np.ndarray]) -> dict:
-    words = hash_words(texts)
-    keys, exact = zip(*(passage_keys(words.of(n), maybe_repeated) for n in range(len(texts))))
+    keys, exact = [], []
+    for start, end in zip(words.edges.tolist(), words.edges[1:].tolist()):
+        keys.append(np.zeros(0, np.int64))
+        exact.append([])
+        size = min(LEAST_WORDS, end - start)
+        if size < LEAST_WORDS - GAP:
+            continue
+        inner = size - KEPT_WORDS + 1
+        last = end - size + 1
+        held = met[start + inner : last + inner] - met[start:last]
+        if not held.any():
+            continue
+        half = (size - SHINGLE_WORDS + 1) // 2
+        other = size - SHINGLE_WORDS + 1 - half
+        found = []
+        for hashes in ordered:
+            low = lowest(hashes[start : end - SHINGLE_WORDS + 1], half)
+            left, right = low[: len(held)], low[other:]
+            at = np.flatnonzero(turns(left, right, held > 0) & (held > 0))
+            if not found and size == LEAST_WORDS:
+                places = np.flatnonzero(held == inner)
+                short = (whole[start + places] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                edges = np.searchsorted(places, [*at.tolist(), len(held)]).tolist()
+                exact[-1] = [short[a:b] for a, b in zip(edges, edges[1:])]
+            found.append(mix(left[at] * np.uint64(0x9E3779B97F4A7C15) + right[at]) >> SPARED_BITS)
+        keys[-1] = np.concatenate([found[0], np.unique(np.concatenate(found[1:]))]).view(np.int64)
     return {"keys": keys, "exact": exact}
 
 
@@ -129,12 +136,11 @@ def alignments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     lefts, rights = (shingles(part.astype(np.uint64)) for part in (left, right))
     if not len(lefts) or not len(rights):
         return np.zeros(0, np.int64)
-    _, inverse, counts = np.unique(lefts, return_inverse=True, return_counts=True)
     known, first, right_counts = np.unique(rights, return_index=True, return_counts=True)
     at = np.minimum(np.searchsorted(known, lefts), len(known) - 1)
     places = np.flatnonzero(known[at] == lefts)
     at, shifts = at[places], places - first[at[places]]
-    once = (counts[inverse[places]] == 1) & (right_counts[at] == 1)
+    once = (np.bincount(at, minlength=len(known))[at] == 1) & (right_counts[at] == 1)
     follows = np.zeros(len(places), bool)
     follows[1:] = (np.diff(places) == 1) & (np.diff(shifts) == 0)
     return np.unique(np.concatenate([shifts[once | follows], shifts[::LEAST_WORDS]]))
